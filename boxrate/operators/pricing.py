@@ -160,10 +160,20 @@ def attach_ports(df: DataFrame, stage_ports: DataFrame) -> DataFrame:
     return decoded.join(origin, "origin_port_id").join(dest, "destination_port_id")
 
 
+def lane_prices_with_coverage(totals: DataFrame, stage_ports: DataFrame, params: Params) -> DataFrame:
+    """Daily lane prices plus their ``company_coverage`` and ``supplier_coverage``."""
+    stats = lane_day_stats(totals).withColumn("dq_ok", coverage_flag(params))
+    return attach_ports(stats, stage_ports).select(*LANE_PRICE_COLUMNS, "company_coverage", "supplier_coverage")
+
+
 def lane_prices_from_totals(totals: DataFrame, stage_ports: DataFrame, params: Params) -> DataFrame:
     """Daily lane prices from contract totals (see ``daily_lane_prices``)."""
-    stats = lane_day_stats(totals).withColumn("dq_ok", coverage_flag(params))
-    return attach_ports(stats, stage_ports).select(*LANE_PRICE_COLUMNS)
+    return lane_prices_with_coverage(totals, stage_ports, params).select(*LANE_PRICE_COLUMNS)
+
+
+def contract_values(totals: DataFrame) -> DataFrame:
+    """Contract-days whose total is a value (not null)."""
+    return totals.where(F.col("total_charge_usd").isNotNull())
 
 
 def daily_lane_prices(staged: StagedInputs, params: Params) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxrate.operators import pricing, staging
+from boxrate.operators import analytics, diagnostics, lookups, pricing, staging
 from boxrate.operators.inputs import StagedInputs
 from boxrate.params import Params
 from boxrate.sources.tables import FeedTables
@@ -67,3 +67,188 @@ def lane_coverage(spark: SparkSession, folder: str, params: Params = Params()) -
 
 def daily_lane_prices(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
     return pricing.daily_lane_prices(staged_inputs(spark, folder), params)
+
+
+# --- lookups over the price table ------------------------------------------
+
+def trusted_daily_prices(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    return lookups.trusted_daily_prices(daily_lane_prices(spark, folder, params))
+
+
+def prices_for_lane(spark: SparkSession, folder: str, lane_id: str | None = None,
+                    equipment_id: int = lookups.DEFAULT_EQUIPMENT, params: Params = Params()) -> DataFrame:
+    """One lane's daily series; by default the lane with the most feed rows."""
+    raw = FeedTables.read(spark, folder)
+    prices = pricing.daily_lane_prices(StagedInputs.from_raw(raw), params)
+    lane = lane_id if lane_id is not None else lookups.busiest_lane(raw.datapoints)
+    return lookups.prices_for_lane(prices, lane, equipment_id)
+
+
+def prices_for_regions(spark: SparkSession, folder: str, origin_slug: str | None = None,
+                       destination_slug: str | None = None, equipment_id: int = lookups.DEFAULT_EQUIPMENT,
+                       params: Params = Params()) -> DataFrame:
+    """Lane prices between two region slugs; by default the regions of the busiest lane's ports."""
+    raw = FeedTables.read(spark, folder)
+    staged = StagedInputs.from_raw(raw)
+    prices = pricing.daily_lane_prices(staged, params)
+    if origin_slug is not None and destination_slug is not None:
+        regions = (origin_slug, destination_slug)
+    else:
+        regions = lookups.lane_regions(lookups.busiest_lane(raw.datapoints), staged.ports)
+    return lookups.prices_for_regions(prices, regions, equipment_id)
+
+
+def trusted_days(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    return lookups.trusted_days(daily_lane_prices(spark, folder, params))
+
+
+def trusted_day_counts(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    return lookups.trusted_day_counts(daily_lane_prices(spark, folder, params))
+
+
+def untrusted_lane_reasons(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    staged = staged_inputs(spark, folder)
+    totals = pricing.daily_contract_totals(staged, params)
+    return lookups.untrusted_lane_reasons(pricing.lane_prices_with_coverage(totals, staged.ports, params), params)
+
+
+# --- diagnostics -----------------------------------------------------------
+
+def inverted_validity_contracts(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.inverted_validity_contracts(staged_inputs(spark, folder))
+
+
+def unknown_port_lanes(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    staged = staged_inputs(spark, folder)
+    return diagnostics.unknown_port_lanes(pricing.daily_contract_totals(staged, params), staged.ports)
+
+
+def dangling_port_regions(spark: SparkSession, folder: str) -> DataFrame:
+    staged = staged_inputs(spark, folder)
+    return diagnostics.dangling_port_regions(staged.ports, staged.regions)
+
+
+def missing_exchange_rates(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    return diagnostics.missing_exchange_rates(staged_inputs(spark, folder), params)
+
+
+def unpriced_contract_days(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    return diagnostics.unpriced_contract_days(staged_inputs(spark, folder), params)
+
+
+def incremental_vs_rebuild_diff(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.incremental_vs_rebuild_diff(FeedTables.read(spark, folder).charges)
+
+
+def conflicting_exchange_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.conflicting_exchange_rates(staged_inputs(spark, folder).rates)
+
+
+def unmatched_currency_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.unmatched_currency_codes(staged_inputs(spark, folder))
+
+
+def null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.null_counts(FeedTables.read(spark, folder).as_dict())
+
+
+def duplicate_values(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.duplicate_values(FeedTables.read(spark, folder).as_dict())
+
+
+def orphan_charges(spark: SparkSession, folder: str) -> DataFrame:
+    raw = FeedTables.read(spark, folder)
+    return diagnostics.orphan_charges(raw.datapoints, raw.charges)
+
+
+def resent_datapoints(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.resent_datapoints(FeedTables.read(spark, folder).datapoints)
+
+
+def lost_late_charges(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.lost_late_charges(FeedTables.read(spark, folder).charges)
+
+
+def duplicate_charge_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.duplicate_charge_lines(FeedTables.read(spark, folder).charges)
+
+
+# --- analytics -------------------------------------------------------------
+
+def _totals(spark: SparkSession, folder: str, params: Params) -> DataFrame:
+    return pricing.daily_contract_totals(staged_inputs(spark, folder), params)
+
+
+def lane_price_percentiles(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    return analytics.lane_price_percentiles(_totals(spark, folder, params))
+
+
+def weekly_lane_prices(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    return analytics.weekly_lane_prices(_totals(spark, folder, params))
+
+
+def monthly_lane_prices(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    return analytics.monthly_lane_prices(_totals(spark, folder, params))
+
+
+def lane_price_changes(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    return analytics.lane_price_changes(trusted_daily_prices(spark, folder, params))
+
+
+def rolling_lane_prices_7d(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    return analytics.rolling_lane_prices_7d(_totals(spark, folder, params))
+
+
+def lane_price_volatility(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    return analytics.lane_price_volatility(trusted_daily_prices(spark, folder, params))
+
+
+def lane_price_index(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    return analytics.lane_price_index(trusted_daily_prices(spark, folder, params), params)
+
+
+def price_outlier_contracts(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    return analytics.price_outlier_contracts(_totals(spark, folder, params))
+
+
+def region_pair_daily_prices(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    staged = staged_inputs(spark, folder)
+    return analytics.region_pair_daily_prices(pricing.daily_contract_totals(staged, params), staged.ports, params)
+
+
+def port_outbound_prices(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    staged = staged_inputs(spark, folder)
+    return analytics.port_outbound_prices(pricing.daily_contract_totals(staged, params), staged.ports)
+
+
+def top_lanes_by_contract_days(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    return analytics.top_lanes_by_contract_days(_totals(spark, folder, params))
+
+
+def currency_mix_by_lane(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.currency_mix_by_lane(staged_inputs(spark, folder))
+
+
+def supplier_share_by_lane(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    return analytics.supplier_share_by_lane(_totals(spark, folder, params))
+
+
+def company_activity(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    staged = staged_inputs(spark, folder)
+    return analytics.company_activity(staged, pricing.daily_contract_totals(staged, params))
+
+
+def contract_duration_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.contract_duration_stats(staged_inputs(spark, folder))
+
+
+def contract_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.contract_lead_times(staged_inputs(spark, folder))
+
+
+def usd_charge_volume_by_month(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    return analytics.usd_charge_volume_by_month(staged_inputs(spark, folder), params)
+
+
+def equipment_mix_by_lane(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.equipment_mix_by_lane(staged_inputs(spark, folder))
