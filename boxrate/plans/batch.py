@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxrate.operators import analytics, diagnostics, lookups, pricing, staging
+from boxrate.operators import analytics, approx, checks, diagnostics, lookups, networks, pricing, regions, staging
 from boxrate.operators.inputs import StagedInputs
 from boxrate.params import Params
 from boxrate.sources.tables import FeedTables
@@ -252,3 +252,49 @@ def usd_charge_volume_by_month(spark: SparkSession, folder: str, params: Params
 
 def equipment_mix_by_lane(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.equipment_mix_by_lane(staged_inputs(spark, folder))
+
+
+# --- checks ----------------------------------------------------------------
+
+def data_quality_report(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    return checks.data_quality_report(FeedTables.read(spark, folder), params)
+
+
+# --- region hierarchy and port networks ------------------------------------
+
+def region_ancestry(spark: SparkSession, folder: str) -> DataFrame:
+    return regions.region_ancestry(staged_inputs(spark, folder).regions)
+
+
+def region_rollup_prices(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    staged = staged_inputs(spark, folder)
+    return regions.region_rollup_prices(pricing.daily_contract_totals(staged, params), staged.ports,
+                                        staged.regions, params)
+
+
+def port_network_components(spark: SparkSession, folder: str) -> DataFrame:
+    staged = staged_inputs(spark, folder)
+    return networks.port_network_components(staged.datapoints, staged.ports)
+
+
+def cheapest_route_prices(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    return networks.cheapest_route_prices(trusted_daily_prices(spark, folder, params))
+
+
+# --- approximate answers and samples ---------------------------------------
+
+def approx_lane_medians(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    return approx.approx_lane_medians(_totals(spark, folder, params))
+
+
+def approx_lane_contributors(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    return approx.approx_lane_contributors(_totals(spark, folder, params))
+
+
+def approx_region_pair_quantiles(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    staged = staged_inputs(spark, folder)
+    return approx.approx_region_pair_quantiles(pricing.daily_contract_totals(staged, params), staged.ports)
+
+
+def stratified_contract_sample(spark: SparkSession, folder: str, per_stratum: int = 20, seed: int = 42) -> DataFrame:
+    return approx.stratified_contract_sample(staged_inputs(spark, folder).datapoints, per_stratum, seed)

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from boxrate.operators import analytics, diagnostics, lookups
+from boxrate.operators import analytics, checks, diagnostics, lookups
 from boxrate.plans import batch
 from tests.compare import assert_matches_sql
 from tests.conftest import duck_over
@@ -50,6 +50,7 @@ CASES = [
     (batch.contract_lead_times, analytics.CONTRACT_LEAD_TIMES_SQL),
     (batch.usd_charge_volume_by_month, analytics.USD_CHARGE_VOLUME_BY_MONTH_SQL),
     (batch.equipment_mix_by_lane, analytics.EQUIPMENT_MIX_BY_LANE_SQL),
+    (batch.data_quality_report, checks.DATA_QUALITY_REPORT_SQL),
 ]
 
 
