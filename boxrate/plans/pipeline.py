@@ -27,39 +27,49 @@ class DuplicateIdsError(ValueError):
     """A feed increment repeats a contract id; pricing assumes ids are unique."""
 
 
+def new_staged_rows(feed: str, rows: DataFrame, staged_before: DataFrame) -> DataFrame:
+    """Rows of a set of feed files that staging adds, with the ``file_id`` that adds them.
+
+    ``rows`` are raw feed rows with a ``file_no`` column, all from files later
+    than everything in ``staged_before``. Equal to staging the files one at
+    a time in ascending order: contracts whose id is not staged yet, from the
+    first of these files that carries the id (all its copies); charges the
+    same per (contract, currency).
+    """
+    if feed == "datapoints":
+        fresh = staging.new_datapoints(rows, staged_before)
+        key, cols = ["datapoint_id"], staging.STAGED_DATAPOINT_COLUMNS
+    else:
+        fresh = staging.new_charges(rows, staged_before)
+        key, cols = ["datapoint_id", "currency"], staging.STAGED_CHARGE_COLUMNS
+    first = fresh.groupBy(*key).agg(F.min("file_no").alias("file_no"))
+    return fresh.join(first, [*key, "file_no"], "left_semi").select(*cols, F.col("file_no").alias("file_id"))
+
+
+def write_staged(wh: Warehouse, feed: str, staged_rows: DataFrame) -> None:
+    """Write staged rows into their files' partitions (a rerun replaces the same partitions)."""
+    (staged_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id")
+     .parquet(wh.path(STAGE, feed)))
+
+
 def stage_feed_files(wh: Warehouse, feed: str, first_file: int, last_file: int | None = None,
                      require_unique_ids: bool = False) -> DataFrame:
     """Stage loaded feed files ``first_file``..``last_file`` in one job; return rows staged per file.
 
-    Equal to staging the files one at a time in ascending order. Contracts:
-    complete rows whose id was not staged from an earlier file; of the new
-    files, only the first that carries an id stages it (all its copies).
-    Charges: the same per (contract, currency). Each file's rows go into the
-    staged table's partition for that file, so staging a file again replaces
-    rather than adds. Returns ``(file_id, rows_staged)``.
+    Each file's rows go into the staged table's partition for that file, so
+    staging a file again replaces rather than adds. Returns
+    ``(file_id, rows_staged)``.
     """
     last_file = first_file if last_file is None else last_file
     rows = (wh.read(RAW, feed).where(F.col("file_id").between(first_file, last_file))
             .join(F.broadcast(wh.recorded_files(feed)), "file_id", "left_semi")
             .withColumnRenamed("file_id", "file_no"))
-    if feed == "datapoints":
-        fresh = staging.new_datapoints(rows, wh.staged("datapoints", before_file=first_file))
-        key = ["datapoint_id"]
-        cols = staging.STAGED_DATAPOINT_COLUMNS
-    else:
-        fresh = staging.new_charges(rows, wh.staged("charges", before_file=first_file))
-        key = ["datapoint_id", "currency"]
-        cols = staging.STAGED_CHARGE_COLUMNS
-    if last_file > first_file:
-        first = fresh.groupBy(*key).agg(F.min("file_no").alias("file_no"))
-        fresh = fresh.join(first, [*key, "file_no"], "left_semi")
+    out = new_staged_rows(feed, rows, wh.staged(feed, before_file=first_file))
     if require_unique_ids and feed == "datapoints":
-        dupes = fresh.groupBy("datapoint_id").count().where(F.col("count") > 1)
+        dupes = out.groupBy("datapoint_id").count().where(F.col("count") > 1)
         if not dupes.isEmpty():
             raise DuplicateIdsError(f"datapoints files {first_file}-{last_file} repeat contract ids")
-    out = fresh.select(*cols, F.col("file_no").alias("file_id"))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id")
-     .parquet(wh.path(STAGE, feed)))
+    write_staged(wh, feed, out)
     return (wh.read(STAGE, feed).where(F.col("file_id").between(first_file, last_file))
             .groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_staged")))
 
@@ -136,6 +146,13 @@ def affected_lane_days(staged: StagedInputs, new_contracts: DataFrame, new_charg
                            "equipment_id").distinct())
 
 
+def merge_lane_days(current: DataFrame, fresh: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of the touched days after merging: untouched keys kept, touched keys from ``fresh``."""
+    days = keys.select("estimation_date").distinct()
+    kept = current.join(days, "estimation_date", "left_semi").join(keys, pricing.LANE_DAY_KEY, "left_anti")
+    return kept.unionByName(fresh.join(keys, pricing.LANE_DAY_KEY, "left_semi"))
+
+
 def upsert_prices(wh: Warehouse, staged: StagedInputs, new_contracts: DataFrame, new_charges: DataFrame,
                   params: Params) -> DataFrame:
     """Recompute only the lane-days touched by new rows and merge them into the published table.
@@ -147,18 +164,14 @@ def upsert_prices(wh: Warehouse, staged: StagedInputs, new_contracts: DataFrame,
     """
     keys = cut_lineage(affected_lane_days(staged, new_contracts, new_charges, params))
     lanes = keys.select("lane_id", "equipment_id").distinct()
-    days = keys.select("estimation_date").distinct()
     subset = StagedInputs(staged.datapoints.join(lanes, ["lane_id", "equipment_id"], "left_semi"),
                           staged.charges, staged.rates, staged.ports, staged.regions)
-    fresh = pricing.daily_lane_prices(subset, params).join(keys, pricing.LANE_DAY_KEY, "left_semi")
-    kept = (wh.prices().join(days, "estimation_date", "left_semi")
-            .join(keys, pricing.LANE_DAY_KEY, "left_anti"))
-    merged = cut_lineage(kept.unionByName(fresh))
-    touched_days = cut_lineage(days)
+    merged = cut_lineage(merge_lane_days(wh.prices(), pricing.daily_lane_prices(subset, params), keys))
     wh.overwrite_price_days(merged)
-    # A touched day whose rows all disappeared has no partition in ``merged``;
-    # rewrite it as empty by replacing it with its (now empty) remaining rows.
-    emptied = touched_days.join(merged.select("estimation_date").distinct(), "estimation_date", "left_anti")
+    # A touched day whose rows all disappeared has no partition in ``merged``.
+    # Append-only staging never removes a lane-day, so this only guards edits.
+    emptied = keys.select("estimation_date").distinct().join(
+        merged.select("estimation_date").distinct(), "estimation_date", "left_anti")
     if not emptied.isEmpty():
         _clear_price_days(wh, emptied)
     return wh.prices()

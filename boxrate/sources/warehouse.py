@@ -99,6 +99,29 @@ PRICES_SCHEMA = T.StructType([
     T.StructField("destination_region_slug", T.StringType()),
     T.StructField("dq_ok", T.BooleanType()),
 ])
+COVERAGE_SCHEMA = T.StructType([
+    T.StructField("estimation_date", T.DateType()),
+    T.StructField("lane_id", T.StringType()),
+    T.StructField("equipment_id", T.IntegerType()),
+    T.StructField("company_coverage", T.LongType()),
+    T.StructField("supplier_coverage", T.LongType()),
+])
+STREAM_STATS_SCHEMA = T.StructType([
+    T.StructField("feed", T.StringType()),
+    T.StructField("file_no", T.IntegerType()),
+    T.StructField("rows_read", T.LongType()),
+    T.StructField("rows_staged", T.LongType()),
+])
+ARRIVAL_STATS_SCHEMA = T.StructType([
+    T.StructField("feed", T.StringType()),
+    T.StructField("file_no", T.IntegerType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("incomplete_rows", T.LongType()),
+    T.StructField("seen_ids", T.LongType()),
+    T.StructField("distinct_ids", T.LongType()),
+])
+SEEN_IDS_SCHEMA = T.StructType([T.StructField("d_id", T.LongType()), T.StructField("feed", T.StringType()),
+                                T.StructField("file_no", T.IntegerType())])
 SNAPSHOT_SCHEMAS = {
     "ports": T.StructType([T.StructField(c, t) for c, t in (
         ("pid", T.LongType()), ("code", T.StringType()), ("slug", T.StringType()), ("name", T.StringType()),
@@ -112,6 +135,15 @@ RAW_TABLES = ("datapoints", "charges", "exchange_rates", "ports", "regions")
 LEDGER = "file_metadata"
 PRICES = "charges_aggregated"
 AUDIT = "counter"
+COVERAGE = "lane_coverage"
+STREAM_STATS = "stream_file_stats"
+ARRIVAL_STATS = "arrival_file_stats"
+SEEN_IDS = "seen_ids"
+
+
+def _partitioned_last(schema: T.StructType, *names: str) -> T.StructType:
+    return T.StructType([*[f for f in schema.fields if f.name not in names],
+                         *[f for n in names for f in schema.fields if f.name == n]])
 
 
 def _with_partition(schema: T.StructType, name: str, dtype=T.IntegerType()) -> T.StructType:
@@ -128,6 +160,10 @@ PARTITIONED_SCHEMAS = {
     (FINAL, PRICES): T.StructType([*[f for f in PRICES_SCHEMA.fields if f.name != "estimation_date"],
                                    T.StructField("estimation_date", T.DateType())]),
     (FINAL, AUDIT): _with_partition(AUDIT_SCHEMA, "version"),
+    (FINAL, COVERAGE): _partitioned_last(COVERAGE_SCHEMA, "estimation_date"),
+    (STAGE, STREAM_STATS): _partitioned_last(STREAM_STATS_SCHEMA, "feed", "file_no"),
+    (STAGE, ARRIVAL_STATS): _partitioned_last(ARRIVAL_STATS_SCHEMA, "feed", "file_no"),
+    (STAGE, SEEN_IDS): _partitioned_last(SEEN_IDS_SCHEMA, "feed", "file_no"),
 }
 
 
@@ -174,6 +210,12 @@ class Warehouse:
         self._create_empty(STAGE, "charges", _with_partition(STAGED_CHARGES_SCHEMA, "file_id"), "file_id")
         self._create_empty(FINAL, PRICES, PRICES_SCHEMA, "estimation_date")
         self._create_empty(FINAL, AUDIT, _with_partition(AUDIT_SCHEMA, "version"), "version")
+        self._create_empty(FINAL, COVERAGE, COVERAGE_SCHEMA, "estimation_date")
+        for table, schema in ((STREAM_STATS, STREAM_STATS_SCHEMA), (ARRIVAL_STATS, ARRIVAL_STATS_SCHEMA),
+                              (SEEN_IDS, SEEN_IDS_SCHEMA)):
+            if not self.exists(STAGE, table):
+                self.spark.createDataFrame([], schema).write.mode("overwrite").partitionBy("feed", "file_no") \
+                    .parquet(self.path(STAGE, table))
 
     def reset_raw(self) -> list[str]:
         """Empty the ledger and the five raw tables that exist, keeping their schemas.
@@ -261,6 +303,18 @@ class Warehouse:
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("estimation_date").parquet(self.path(FINAL, PRICES)))
 
+    def coverage(self) -> DataFrame:
+        return self.read(FINAL, COVERAGE).select(*COVERAGE_SCHEMA.fieldNames())
+
+    def overwrite_coverage_days(self, rows: DataFrame) -> None:
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("estimation_date").parquet(self.path(FINAL, COVERAGE)))
+
+    def write_file_partitions(self, table: str, rows: DataFrame) -> None:
+        """Write per-(feed, file_no) rows of a stage bookkeeping table; reruns replace them."""
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed", "file_no")
+         .parquet(self.path(STAGE, table)))
+
     def audit_version(self) -> int:
         row = self.read(FINAL, AUDIT).agg(F.coalesce(F.max("version"), F.lit(0)).alias("v")).first()
         return int(row["v"])
