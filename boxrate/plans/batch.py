@@ -11,7 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxrate.operators import analytics, approx, checks, diagnostics, lookups, networks, pricing, regions, staging
+from boxrate.operators import (
+    analytics,
+    approx,
+    checks,
+    diagnostics,
+    forecasting,
+    lookups,
+    networks,
+    pricing,
+    regions,
+    staging,
+)
 from boxrate.operators.inputs import StagedInputs
 from boxrate.params import Params
 from boxrate.sources.tables import FeedTables
@@ -298,3 +309,21 @@ def approx_region_pair_quantiles(spark: SparkSession, folder: str, params: Param
 
 def stratified_contract_sample(spark: SparkSession, folder: str, per_stratum: int = 20, seed: int = 42) -> DataFrame:
     return approx.stratified_contract_sample(staged_inputs(spark, folder).datapoints, per_stratum, seed)
+
+
+# --- forecasts, imputation and anomaly scores -------------------------------
+
+def forecast_lane_prices(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    return forecasting.forecast_lane_prices(trusted_daily_prices(spark, folder, params), params)
+
+
+def impute_missing_lane_days(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    staged = staged_inputs(spark, folder)
+    totals = pricing.daily_contract_totals(staged, params)
+    trusted = lookups.trusted_daily_prices(pricing.lane_prices_from_totals(totals, staged.ports, params))
+    pairs = analytics.region_pair_daily_prices(totals, staged.ports, params)
+    return forecasting.impute_missing_lane_days(trusted, pairs, staged.ports, params)
+
+
+def contract_price_anomaly_scores(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    return forecasting.contract_price_anomaly_scores(_totals(spark, folder, params))
