@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from boxrate.operators import staging
 from boxrate.sources.tables import FeedTables
@@ -18,7 +19,10 @@ class StagedInputs:
       ``versions`` (``staging.staged_datapoint_variants``), partitioned by id;
     * ``charges``: distinct staged charge lines with a ``lines`` count,
       partitioned by contract id;
-    * ``rates``, ``ports``, ``regions``: the staged dimensions.
+    * ``rates``, ``ports``, ``regions``: the staged dimensions;
+    * ``lane_rows``: optional ``(lane_id, equipment_id, rows)``, an upper bound
+      on the staged rows of each lane and container type, read cheaply from
+      the raw feed (no staging needed) to spot hot lanes.
     """
 
     datapoints: DataFrame
@@ -26,6 +30,7 @@ class StagedInputs:
     rates: DataFrame
     ports: DataFrame
     regions: DataFrame
+    lane_rows: DataFrame | None = None
 
     @classmethod
     def from_raw(cls, raw: FeedTables) -> "StagedInputs":
@@ -36,6 +41,7 @@ class StagedInputs:
             rates=staging.stage_exchange_rates(raw.exchange_rates),
             ports=staging.stage_ports(raw.ports),
             regions=staging.stage_regions(raw.regions),
+            lane_rows=staging.raw_lane_rows(raw.datapoints),
         )
 
     @classmethod
@@ -48,4 +54,5 @@ class StagedInputs:
             rates=stage_rates,
             ports=stage_ports,
             regions=stage_regions,
+            lane_rows=stage_datapoints.groupBy("lane_id", "equipment_id").agg(F.count(F.lit(1)).alias("rows")),
         )

@@ -28,7 +28,7 @@ from boxrate.functions.dates import clip_to_range, days_between
 from boxrate.functions.lanes import lane_destination, lane_origin
 from boxrate.operators.inputs import StagedInputs
 from boxrate.operators.joins import broadcast_bounded, broadcast_if_small
-from boxrate.operators.quantiles import percentile_cont
+from boxrate.operators.quantiles import DEFAULT_HOT_ROWS, percentile_cont, split_percentiles
 from boxrate.operators.staging import STAGED_RELATIONS_SQL, _expand_copies, charge_sums
 from boxrate.params import Params
 
@@ -107,20 +107,32 @@ def daily_contract_totals(staged: StagedInputs, params: Params) -> DataFrame:
     return _expand_copies(rows).select(*CONTRACT_TOTAL_COLUMNS)
 
 
-def lane_day_stats(totals: DataFrame) -> DataFrame:
+def lane_day_stats(totals: DataFrame, hot_group_rows: int | None = None) -> DataFrame:
     """Per (day, lane, container type): mean, exact median and contributor counts.
 
     Mean and median are over non-null totals; company and supplier coverage
-    count distinct non-null ids over all rows, null totals included. One pass;
-    the distinct counts use sets (bounded by the number of companies and
-    carriers) instead of two ``count_distinct`` that would expand every row.
+    count distinct non-null ids over all rows, null totals included. The
+    distinct counts use sets (bounded by the number of companies and carriers)
+    instead of two ``count_distinct`` that would expand every row.
+
+    With ``hot_group_rows`` set, lane-days with more values than that get
+    their median from the bucketed rank search (``quantiles.split_percentiles``)
+    so that no task holds a hot lane-day whole; ``None`` computes every median
+    in the single aggregation.
     """
-    return totals.groupBy(*LANE_DAY_KEY).agg(
-        F.avg("total_charge_usd").alias("avg_charge_usd"),
-        percentile_cont("total_charge_usd", 0.5).alias("median_charge_usd"),
-        F.size(F.collect_set("company_id")).cast("long").alias("company_coverage"),
-        F.size(F.collect_set("supplier_id")).cast("long").alias("supplier_coverage"),
-    )
+    coverage = [F.size(F.collect_set("company_id")).cast("long").alias("company_coverage"),
+                F.size(F.collect_set("supplier_id")).cast("long").alias("supplier_coverage")]
+    if hot_group_rows is None:
+        return totals.groupBy(*LANE_DAY_KEY).agg(
+            F.avg("total_charge_usd").alias("avg_charge_usd"),
+            percentile_cont("total_charge_usd", 0.5).alias("median_charge_usd"), *coverage)
+    main = totals.groupBy(*LANE_DAY_KEY).agg(F.avg("total_charge_usd").alias("avg_charge_usd"),
+                                             F.count("total_charge_usd").alias("n"), *coverage)
+    values = contract_values(totals).select(*LANE_DAY_KEY, "total_charge_usd")
+    medians = split_percentiles(values, main.select(*LANE_DAY_KEY, "n"), LANE_DAY_KEY, "total_charge_usd",
+                                {"median_charge_usd": 0.5}, hot_group_rows)
+    return (main.join(medians, LANE_DAY_KEY, "left")
+            .select(*LANE_DAY_KEY, "avg_charge_usd", "median_charge_usd", "company_coverage", "supplier_coverage"))
 
 
 def lane_coverage(totals: DataFrame) -> DataFrame:
@@ -176,14 +188,61 @@ def contract_values(totals: DataFrame) -> DataFrame:
     return totals.where(F.col("total_charge_usd").isNotNull())
 
 
-def daily_lane_prices(staged: StagedInputs, params: Params) -> DataFrame:
+def hot_lanes(staged: StagedInputs, params: Params, hot_group_rows: int) -> DataFrame:
+    """(lane, container type) pairs whose lane-days may hold more than ``hot_group_rows`` values.
+
+    The bound is the lane's raw feed rows when the inputs carry them, else
+    its staged contract rows (copies counted) overlapping the range: no
+    lane-day can have more values. It needs no day expansion, and at most
+    ``rows / hot_group_rows`` lanes qualify.
+    """
+    if staged.lane_rows is not None:
+        bound = staged.lane_rows.select("lane_id", "equipment_id", F.col("rows").alias("_bound"))
+    else:
+        bound = (_contracts_in_range(staged, params).groupBy("lane_id", "equipment_id")
+                 .agg(F.sum("copies").alias("_bound")))
+    return bound.where(F.col("_bound") > F.lit(hot_group_rows)).select("lane_id", "equipment_id")
+
+
+def _restrict_lanes(staged: StagedInputs, lanes: DataFrame, how: str) -> StagedInputs:
+    return StagedInputs(staged.datapoints.join(lanes, ["lane_id", "equipment_id"], how), staged.charges,
+                        staged.rates, staged.ports, staged.regions, staged.lane_rows)
+
+
+def lane_prices_with_coverage_split(staged: StagedInputs, params: Params,
+                                    hot_group_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Lane prices with coverage; hot lanes take the bucketed exact median.
+
+    Lanes are split before any day is expanded, so each contract is priced in
+    exactly one branch. Ordinary lanes use one aggregation per lane-day; the
+    few hot lanes (see ``hot_lanes``) get medians that never hold a lane-day
+    whole in one task. When the inputs carry per-lane row bounds and no lane
+    is hot, only the ordinary branch is built.
+    """
+    if hot_group_rows is None:
+        return lane_prices_with_coverage(daily_contract_totals(staged, params), staged.ports, params)
+    hot = hot_lanes(staged, params, hot_group_rows)
+    if staged.lane_rows is not None and hot.isEmpty():
+        # The bound comes from a three-column scan, so this check is cheap and
+        # spares the common case the second branch.
+        return lane_prices_with_coverage(daily_contract_totals(staged, params), staged.ports, params)
+    cold_totals = daily_contract_totals(_restrict_lanes(staged, hot, "left_anti"), params)
+    hot_totals = daily_contract_totals(_restrict_lanes(staged, hot, "left_semi"), params)
+    stats = lane_day_stats(cold_totals, None).unionByName(lane_day_stats(hot_totals, hot_group_rows))
+    priced = attach_ports(stats.withColumn("dq_ok", coverage_flag(params)), staged.ports)
+    return priced.select(*LANE_PRICE_COLUMNS, "company_coverage", "supplier_coverage")
+
+
+def daily_lane_prices(staged: StagedInputs, params: Params, hot_group_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """Daily mean and median USD price per lane and container type, with port details.
 
     ``dq_ok`` flags lane-days backed by at least ``company_coverage_ok``
     distinct companies and ``supplier_coverage_ok`` distinct carriers; failing
-    rows are kept. Lanes with a port that is not staged are dropped.
+    rows are kept. Lanes with a port that is not staged are dropped. Lanes
+    whose lane-days may exceed ``hot_group_rows`` values compute their exact
+    medians by a bucketed rank search (``None`` disables the split).
     """
-    return lane_prices_from_totals(daily_contract_totals(staged, params), staged.ports, params)
+    return lane_prices_with_coverage_split(staged, params, hot_group_rows).select(*LANE_PRICE_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

@@ -130,6 +130,18 @@ def stage_datapoints(raw_datapoints: DataFrame) -> DataFrame:
     return _expand_copies(staged_datapoint_variants(raw_datapoints).drop("versions")).select(*STAGED_DATAPOINT_COLUMNS)
 
 
+def raw_lane_rows(raw_datapoints: DataFrame) -> DataFrame:
+    """Raw feed rows per (lane, container type): an upper bound on staged rows of the lane.
+
+    Reads three columns and aggregates map-side, so it costs a fraction of
+    staging. Staging only removes rows, so no lane has more staged rows.
+    """
+    return (raw_datapoints.where(F.col("origin_pid").isNotNull() & F.col("destination_pid").isNotNull()
+                                 & F.col("equipment_id").isNotNull())
+            .groupBy(encode_lane("origin_pid", "destination_pid").alias("lane_id"), "equipment_id")
+            .agg(F.count(F.lit(1)).alias("rows")))
+
+
 def new_datapoints(incoming: DataFrame, staged: DataFrame) -> DataFrame:
     """Complete, renamed rows of an increment whose id is not staged yet.
 
