@@ -123,7 +123,7 @@ def refresh(wh: Warehouse, feed_dir: str, params: Params, run_ts: dt.datetime, f
     loaded = feeds.ingest_run(wh, feed_dir, run_ts, template)
     for feed in feeds.FEEDS:
         if loaded[feed] is not None:
-            stage_feed_file(wh, feed, loaded[feed])
+            stage_feed_files(wh, feed, loaded[feed])
     publish_prices(wh, pricing.daily_lane_prices(warehouse_inputs(wh), params), run_ts, first_run)
     return loaded
 
