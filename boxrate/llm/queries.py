@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxrate.llm import ngram_join
+from boxrate.llm import ngram_join, repeats
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near duplicates that it belongs to."""
     return ngram_join.near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without passages that an earlier document has."""
+    return repeats.repeat_report(spark.read.parquet(f"{folder}/documents.parquet"))
