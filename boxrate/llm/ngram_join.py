@@ -48,20 +48,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     signatures = docs.mapInArrow(_signer(_frequent_cells(profile)), "signature long, doc_id long, size int")
     shared = signatures.groupBy("signature").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
-    posts = signatures.join(shared.select("signature", "first_id"), "signature")
-    kept = members.where("doc_id = same_id").select("doc_id").distinct()
-    posts = stored(posts.join(kept, "doc_id", "left_semi"), "posts")
-    sets = stored(docs.mapInArrow(_setter(_marks(posts)), "doc_id long, low binary, high binary").dropDuplicates(["doc_id"]), "sets")
-
-    best = (posts.where("doc_id <> first_id").groupBy("doc_id", "first_id").count()
-            .groupBy("doc_id").agg(F.max(F.struct("count", -F.col("first_id"))).alias("best"))
-            .select(F.col("doc_id").alias("a"), (-F.col("best.col2")).alias("b")))
-    links = _similar(best, sets)
-    links = stored(links, "similar")
+    posts = stored(signatures.join(shared.select("signature", "first_id"), "signature"), "posts")
+    surplus = members.where("doc_id <> same_id").select("doc_id").distinct()
+    posts = stored(posts.join(surplus, "doc_id", "left_anti"), "posts")
+
+    links = _similar(_nearest(posts), docs)
     groups = components(links)
     posts = posts.join(groups, posts["doc_id"] == groups["id"], "left").select("signature", "doc_id", "size", F.coalesce("component_id", "doc_id").alias("group_id"))
-    more = _similar(_across(stored(posts, "grouped")), sets)
-    groups = components(links.union(more))
+    groups = components(links.union(_similar(_across(stored(posts, "grouped")), docs)))
     found = members.join(groups, members["same_id"] == groups["id"], "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component_id", "same_id").alias("component_id"))
 
@@ -72,29 +66,48 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     return docs.join(stored(surplus, "surplus"), "doc_id", "left_anti").select(docs.columns)
 
 
+def _nearest(posts: DataFrame) -> DataFrame:
+    """Each document with the one that comes first in most of its signatures, if that is half of its prefix.
+
+    These pairs only spare work: whatever they miss is found across the groups.
+    """
+    counted = posts.where("doc_id <> first_id").groupBy("doc_id", "first_id", "size").count().where("size < 0 or 8 * count >= size")
+    best = counted.groupBy("doc_id").agg(F.max_by("first_id", F.struct("count", -F.col("first_id"))).alias("b"))
+    return best.select(F.col("doc_id").alias("a"), "b")
+
+
 def _across(posts: DataFrame) -> DataFrame:
-    """Pairs of documents in different groups that may be similar by what their prefixes share."""
+    """Pairs of documents in different groups that may be similar by their sizes and by what their prefixes share."""
     mixed = posts.groupBy("signature").agg(F.min("group_id").alias("least"), F.max("group_id").alias("most")).where("least < most")
     posts = stored(posts.join(mixed.select("signature"), "signature", "left_semi"), "mixed")
-    groups = posts.select("signature", "group_id").distinct()
-    pairs = (groups.withColumnRenamed("group_id", "group_a").join(groups.withColumnRenamed("group_id", "group_b"), "signature")
-             .where("group_a < group_b"))
+    groups = posts.groupBy("signature", "group_id").agg(F.min(F.abs("size")).alias("least"), F.max(F.abs("size")).alias("most"))
+    a, b = (groups.select("signature", *(F.col(c).alias(f"{c}_{end}") for c in ("group_id", "least", "most"))) for end in "ab")
+    pairs = (a.join(b, "signature").where("group_id_a < group_id_b and 4 * most_a >= 3 * least_b and 4 * most_b >= 3 * least_a")
+             .select("signature", "group_id_a", "group_id_b"))
     for end in "ab":
-        side = posts.select("signature", F.col("group_id").alias(f"group_{end}"), F.col("doc_id").alias(end), F.col("size").alias(f"size_{end}"))
-        pairs = pairs.join(side, ["signature", f"group_{end}"])
+        side = posts.select("signature", *(F.col(c).alias(f"{c}_{end}") for c in ("group_id", "doc_id", "size")))
+        pairs = pairs.join(side, ["signature", f"group_id_{end}"])
     size_a, size_b = F.abs("size_a"), F.abs("size_b")
     beyond = F.greatest(size_a - F.floor(size_a / 4), size_b - F.floor(size_b / 4)) - 1
     enough = (F.col("size_a") < 0) | (F.col("size_b") < 0) | (7 * (F.col("shared") + beyond) >= 3 * (size_a + size_b))
     return (pairs.where((4 * size_a >= 3 * size_b) & (4 * size_b >= 3 * size_a))
-            .groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("shared")).where(enough).select("a", "b"))
+            .groupBy(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"), "size_a", "size_b").agg(F.count("*").alias("shared"))
+            .where(enough).select("a", "b"))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose whole sets reach the similarity."""
-    for end in "ab":
-        side = sets.select(F.col("doc_id").alias(end), F.col("low").alias(f"low_{end}"), F.col("high").alias(f"high_{end}"))
-        pairs = pairs.join(side, end)
-    return pairs.mapInArrow(_verified, "a long, b long")
+def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs whose whole sets reach the similarity.
+
+    The low bits of the shingles go first: they overstate what two sets share, and
+    leave few pairs that need all bits.
+    """
+    pairs = stored(pairs, "pairs")
+    sets = stored(docs.mapInArrow(_setter(_marks(pairs)), "doc_id long, low binary, high binary"), "sets")
+    for bits in (["low"], ["low", "high"]):
+        for end in "ab":
+            pairs = pairs.join(sets.select(F.col("doc_id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in bits)), end)
+        pairs = stored(pairs.mapInArrow(_verified, "a long, b long"), "similar")
+    return pairs
 
 
 def _frequent_cells(profile: DataFrame) -> np.ndarray:
@@ -106,9 +119,10 @@ def _frequent_cells(profile: DataFrame) -> np.ndarray:
     return np.where(counts > usual + 8 * np.sqrt(usual) + 8, counts, 0)
 
 
-def _marks(posts: DataFrame) -> np.ndarray:
-    """Bits of the documents of ``posts``; other documents may share them."""
-    cells = posts.select(F.pmod("doc_id", F.lit(1 << MARK_BITS)).cast("int").alias("cell")).distinct().toArrow()
+def _marks(pairs: DataFrame) -> np.ndarray:
+    """Bits of the documents of ``pairs``; other documents may share them."""
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
+    cells = ids.select(F.pmod("id", F.lit(1 << MARK_BITS)).cast("int").alias("cell")).distinct().toArrow()
     marks = np.zeros(1 << MARK_BITS, bool)
     marks[cells["cell"].to_numpy()] = True
     return np.packbits(marks)
@@ -201,13 +215,16 @@ def _setter(marks: np.ndarray):
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def whole(low: pa.Scalar, high: pa.Scalar) -> np.ndarray:
-        return np.frombuffer(high.as_buffer(), np.uint32).astype(np.int64) << 16 | np.frombuffer(low.as_buffer(), np.uint16)
+    """Pairs that reach the similarity by the bits at hand."""
+    def read(row: dict, end: str) -> np.ndarray:
+        low = np.frombuffer(row[f"low_{end}"], np.uint16)
+        return np.frombuffer(row[f"high_{end}"], np.uint32).astype(np.int64) << 16 | low if f"high_{end}" in row else low
 
     for batch in batches:
         keep = np.zeros(len(batch), bool)
-        for i, sides in enumerate(zip(batch["low_a"], batch["high_a"], batch["low_b"], batch["high_b"])):
-            a, b = whole(*sides[:2]), whole(*sides[2:])
-            common = len(np.intersect1d(a, b, assume_unique=True))
+        for i in range(len(batch)):
+            row = {name: batch[name][i].as_py() for name in batch.schema.names}
+            a, b = read(row, "a"), read(row, "b")
+            common = min(np.isin(a, b).sum(), np.isin(b, a).sum())
             keep[i] = 4 * common >= 3 * (len(a) + len(b) - common)
         yield batch.select(["a", "b"]).filter(pa.array(keep))
