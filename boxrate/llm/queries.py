@@ -1,10 +1,45 @@
-"""Jobs over a folder of Parquet tables: each takes ``(spark, folder)`` and returns a DataFrame."""
+"""Jobs over a folder of Parquet tables: each takes ``(spark, folder)`` and returns a DataFrame.
+
+Tokenizer files come from the folder that the environment variable TOKENIZER_DIR names.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from boxrate.llm import embedding_neighbors, license_scan, ngram_join, piece_encoding, quality_rules, repeats, sharding, source_mix, token_records, warc
+from boxrate.llm.scratch import shared_folder
+
+PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+END_ID = 2
+SHARDS = 16
+SEED = 2024
+ARCHIVE_DATE = "2024-01-01T00:00:00Z"
+
+#: Shares that differ from an equal split, by level of the source tree.
+MIX_WEIGHTS = {"domain": {"reference": 2.0}, "lang": {"en": 6.0, "de": 2.0}}
+#: Share of all tokens that the mix takes, so that the weights can take effect.
+MIX_SHARE = 0.8
+
 
-from boxrate.llm import ngram_join, repeats
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the web pages to an archive, read it back and return what it says of each page."""
+    index = warc.write_archive(spark.read.parquet(f"{folder}/pages.parquet"), shared_folder(spark, "archive"), ARCHIVE_DATE)
+    return warc.read_archive(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document."""
+    return piece_encoding.encoded(spark.read.parquet(f"{folder}/documents.parquet"), f"{os.environ['TOKENIZER_DIR']}/{PIECE_MODEL}")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every document, and whether to keep it."""
+    return quality_rules.quality_report(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -12,6 +47,40 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_join.near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to binary files, read them back and return where each document lies."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return token_records.read_tokens(token_records.write_tokens(docs, f"{os.environ['TOKENIZER_DIR']}/{BYTE_TOKENIZER}", END_ID, shared_folder(spark, "tokens")))
+
+
+def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot of every document in a reproducible shuffle."""
+    return sharding.text_shards(spark.read.parquet(f"{folder}/documents.parquet"), SHARDS, SEED)
+
+
+def source_mix_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents taken to the target weights, and how many epochs take each."""
+    mixed = mixed_documents(spark.read.parquet(f"{folder}/documents.parquet"), epochs=4)
+    return mixed.select("doc_id", "domain", "lang", "source", "n_tokens", "copies")
+
+
+def mixed_documents(docs: DataFrame, epochs: int) -> DataFrame:
+    """``docs`` taken to the weights above. Sources with a number from 10 count as reference works, others as web."""
+    number = F.regexp_extract("source", r"(\d+)$", 1)
+    domain = F.when(F.try_to_number(number, F.lit("999999999")) >= 10, "reference").otherwise("web")
+    return source_mix.mixed_sources(docs.withColumn("domain", domain), ["domain", "lang", "source"], MIX_WEIGHTS, MIX_SHARE, epochs, SEED)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License labels of every document."""
+    return license_scan.license_report(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without passages that an earlier document has."""
     return repeats.repeat_report(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings with equal labels."""
+    return embedding_neighbors.near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))

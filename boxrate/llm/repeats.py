@@ -57,11 +57,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 def _with_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` and the first words of their repeated windows (null if there are none)."""
     bound_batches(docs.sparkSession)
-    anchors = docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(_anchors, ROWS)
+    # Both joins ask for the same rows, so that texts are shuffled once.
+    named = docs.where("doc_id is not null")
+    anchors = named.select("doc_id", "text").mapInArrow(_anchors, ROWS)
     hits = _seen_elsewhere(anchors, F.min("doc_id").over(Window.partitionBy("hash")) < F.max("doc_id").over(Window.partitionBy("hash")))
-    near = docs.join(hits, "doc_id").select("doc_id", "text", _STARTS).mapInArrow(_windows, ROWS)
+    near = named.join(hits, "doc_id").mapInArrow(_windows, ROWS)
     repeats = _seen_elsewhere(near, F.min("doc_id").over(Window.partitionBy("hash")) < F.col("doc_id"))
-    return docs.join(repeats, "doc_id", "left")
+    unnamed = docs.where("doc_id is null").withColumn(_STARTS, F.lit(None).cast(repeats.schema[_STARTS].dataType))
+    return named.join(repeats, "doc_id", "left").select(*docs.columns, _STARTS).union(unnamed)
 
 
 def _seen_elsewhere(rows: DataFrame, elsewhere: F.Column) -> DataFrame:
@@ -77,7 +80,8 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owner, place = _places(split)
         fits = (place + BLOCK_WORDS <= split.counts()[owner]) & (split.counts()[owner] >= WINDOW_WORDS)
         at = np.flatnonzero(fits & ((place % BLOCK_WORDS == 0) | (place % PROBE_PERIOD < BLOCK_WORDS)))
-        yield _rows(words.windows(split.hashes, BLOCK_WORDS)[at] if len(at) else split.hashes[:0], batch["doc_id"].to_numpy()[owner[at]], place[at], later_only=False)
+        # Two bytes less to shuffle: a chance hit costs a comparison and changes nothing.
+        yield _rows(words.windows(split.hashes, BLOCK_WORDS)[at] >> np.uint64(16) if len(at) else split.hashes[:0], batch["doc_id"].to_numpy()[owner[at]], place[at], later_only=False)
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +109,7 @@ def _rows(hashes: np.ndarray, ids: np.ndarray, places: np.ndarray, later_only: b
     """Rows to compare with other batches, after those of this batch have been compared.
 
     Of each hash that several documents have, the row of the smallest id stands for
-    all. The others are settled and get hashes of their own, which spreads them.
+    all. The others are settled and get a hash of their document, which spreads them.
     With ``later_only``, the smallest document's own rows aren't settled by later ones.
     """
     order = np.lexsort((ids, hashes))
@@ -117,8 +121,10 @@ def _rows(hashes: np.ndarray, ids: np.ndarray, places: np.ndarray, later_only: b
     settled = ids > ids[firsts][group] if later_only else (ids[firsts] < ids[lasts])[group]
     ask = ~settled
     stand = firsts[settled[firsts]]
-    own = words.mixed(ids[settled].astype(np.uint64) * np.uint64(words.BASE) + places[settled].astype(np.uint64))
-    parts = [(hashes[ask], ids[ask], places[ask], False), (hashes[stand], ids[stand], places[stand], False), (own, ids[settled], places[settled], True)]
+    done = np.flatnonzero(settled)
+    done = done[np.lexsort((places[done], ids[done]))]
+    own = words.mixed(ids[done].astype(np.uint64))
+    parts = [(hashes[ask], ids[ask], places[ask], False), (hashes[stand], ids[stand], places[stand], False), (own, ids[done], places[done], True)]
     columns = [np.concatenate(x) for x in zip(*((h, i, p, np.full(len(h), s)) for h, i, p, s in parts))]
     return pa.RecordBatch.from_arrays([pa.array(columns[0].view(np.int64)), pa.array(columns[1]), pa.array(columns[2].astype(np.int32)), pa.array(columns[3])], ["hash", "doc_id", "start", "settled"])
 
