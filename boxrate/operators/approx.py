@@ -20,8 +20,8 @@ from boxrate.operators.pricing import LANE_DAY_KEY, contract_values
 
 # Relative rank error 1/10000, well inside the 1 % the results promise.
 QUANTILE_ACCURACY = 10_000
-# log2 of HLL buckets: 2^12 buckets give about 1.6 % standard error.
-HLL_LG_K = 12
+# log2 of HLL buckets: 2^14 buckets give about 0.8 % standard error.
+HLL_LG_K = 14
 
 
 def approx_lane_medians(totals: DataFrame) -> DataFrame:

@@ -74,7 +74,8 @@ def missing_exchange_rates(staged: StagedInputs, params: Params) -> DataFrame:
     Each distinct currency text is expanded over the range's days with
     ``sequence`` (no join), then rated days are removed with an anti join.
     """
-    currencies = staged.charges.select("currency").distinct()
+    # A reversed range has no days, but ``sequence`` would count down.
+    currencies = staged.charges.where(F.lit(params.start_date) <= F.lit(params.end_date)).select("currency").distinct()
     days = currencies.select("currency", F.explode(F.sequence(F.lit(params.start_date), F.lit(params.end_date)))
                              .alias("missing_day"))
     have = broadcast_if_small(
@@ -83,6 +84,20 @@ def missing_exchange_rates(staged: StagedInputs, params: Params) -> DataFrame:
     return days.join(have, ["currency", "missing_day"], "left_anti")
 
 
+def feed_file_gaps(feed_files: DataFrame) -> DataFrame:
+    """Per sender and feed, each unbroken run of missing file numbers below the largest received one.
+
+    Batch ingest takes files strictly in order from 1, so the first missing number
+    holds back every later file. Log rows without a sender, feed or number are left out.
+    """
+    received = feed_files.where("file_no >= 1 and sender_id is not null and feed is not null").select(
+        "sender_id", "feed", "file_no").distinct()
+    before = F.lag("file_no", 1, 0).over(Window.partitionBy("sender_id", "feed").orderBy("file_no"))
+    return (received.withColumn("before", before).where("file_no > before + 1")
+            .select("sender_id", "feed", (F.col("before") + 1).cast("int").alias("first_missing"),
+                    (F.col("file_no") - 1).cast("int").alias("last_missing")))
+
+
 def unpriced_contract_days(staged: StagedInputs, params: Params) -> DataFrame:
     """Contract-days whose total is partial or missing because some lines have no rate that day."""
     contracts = clip_to_range(staged.datapoints, params.start_date, params.end_date,
@@ -325,3 +340,13 @@ def _null_counts_sql() -> str:
 
 
 NULL_COUNTS_SQL = _null_counts_sql()
+
+FEED_FILE_GAPS_SQL = """
+WITH received AS (SELECT DISTINCT sender_id, feed, file_no FROM feed_files
+                  WHERE sender_id IS NOT NULL AND feed IS NOT NULL AND file_no IS NOT NULL),
+missing AS (SELECT sender_id, feed, unnest(range(1, max(file_no))) AS n FROM received GROUP BY sender_id, feed),
+runs AS (SELECT m.sender_id, m.feed, m.n, m.n - row_number() OVER (PARTITION BY m.sender_id, m.feed ORDER BY m.n) AS run
+         FROM missing m ANTI JOIN received r ON r.sender_id = m.sender_id AND r.feed = m.feed AND r.file_no = m.n)
+SELECT sender_id, feed, min(n)::INTEGER AS first_missing, max(n)::INTEGER AS last_missing
+FROM runs GROUP BY sender_id, feed, run
+"""

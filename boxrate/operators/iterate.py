@@ -3,9 +3,8 @@
 Iterative joins grow the logical plan each round. ``cut_lineage`` writes a
 round's result to the session's reliable checkpoint folder
 (``spark.checkpoint.dir``), so later rounds plan and recover from stored data
-instead of recomputing every earlier round. When no checkpoint folder is
-configured the plan is left as it is; the walks here run a bounded number of
-rounds, so that still terminates.
+instead of recomputing every earlier round. Jobs that replace a table they read
+also rely on it, so a session without that folder is an error.
 """
 
 from __future__ import annotations
@@ -13,17 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def checkpoint_dir(df: DataFrame) -> str | None:
-    sc = df.sparkSession.sparkContext
-    return sc.getCheckpointDir() or df.sparkSession.conf.get("spark.checkpoint.dir", None)
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint of ``df`` when a checkpoint folder is set, else ``df``."""
+    """Reliable checkpoint of ``df``."""
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
         configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
         if not configured:
-            return df
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(configured)
     return df.checkpoint(eager=True)

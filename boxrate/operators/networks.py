@@ -14,29 +14,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxrate.operators.iterate import cut_lineage
-from boxrate.operators.pricing import PRICING_RELATIONS_SQL, lane_ports
+from boxrate.operators.pricing import PRICING_RELATIONS_SQL
 
 
 def lane_edges(stage_datapoints: DataFrame, stage_ports: DataFrame) -> DataFrame:
     """Undirected edges (both directions) between distinct staged ports joined by a staged contract."""
-    ports = F.broadcast(lane_ports(stage_ports).select(F.col("port_id").cast("long").alias("p")))
+    ports = stage_ports.select(F.col("port_id").cast("long").alias("p")).distinct()
     pairs = (stage_datapoints.select(F.col("origin_port_id").alias("a"), F.col("destination_port_id").alias("b"))
              .where(F.col("a") != F.col("b")).distinct())
     both = (pairs.join(ports.withColumnRenamed("p", "a"), "a").join(ports.withColumnRenamed("p", "b"), "b"))
     return both.select("a", "b").unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
-def port_network_components(stage_datapoints: DataFrame, stage_ports: DataFrame,
-                            max_rounds: int = 10_000) -> DataFrame:
+def port_network_components(stage_datapoints: DataFrame, stage_ports: DataFrame) -> DataFrame:
     """Each staged port with the smallest port id of its connected component and the component size.
 
     Min-label propagation: every round each port takes the smallest label
     among itself and its neighbours, until no label changes.
     """
-    nodes = lane_ports(stage_ports).select(F.col("port_id").cast("long").alias("port_id")).distinct()
+    nodes = stage_ports.select(F.col("port_id").cast("long").alias("port_id")).distinct()
     edges = cut_lineage(lane_edges(stage_datapoints, stage_ports))
     labels = cut_lineage(nodes.select("port_id", F.col("port_id").alias("component_id")))
-    for _ in range(max_rounds):
+    while True:
         offered = (edges.join(labels.withColumnRenamed("port_id", "a"), "a")
                    .select(F.col("b").alias("port_id"), F.col("component_id").alias("offer")))
         best = offered.groupBy("port_id").agg(F.min("offer").alias("offer"))
@@ -51,7 +50,7 @@ def port_network_components(stage_datapoints: DataFrame, stage_ports: DataFrame,
     return labels.join(sizes, "component_id").select("port_id", "component_id", "component_size")
 
 
-def cheapest_routes(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def cheapest_routes(edges: DataFrame) -> DataFrame:
     """Least-cost directed paths between every pair of distinct connected nodes.
 
     ``edges`` has ``src, dst, weight`` with positive weights. Each round
@@ -64,7 +63,7 @@ def cheapest_routes(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     best = cut_lineage(e.select(F.col("src").alias("origin"), F.col("dst").alias("destination"),
                                 F.col("weight").alias("cost"), F.lit(1).alias("legs")))
     frontier = best
-    for _ in range(max_rounds):
+    while True:
         extended = (frontier.join(e, frontier.destination == e.src)
                     .where(F.col("origin") != F.col("dst"))
                     .select("origin", F.col("dst").alias("destination"),
@@ -100,7 +99,7 @@ def cheapest_route_prices(trusted: DataFrame, day: dt.date = dt.date(2021, 3, 1)
 # Reference SQL (DuckDB dialect).
 
 PORT_NETWORK_COMPONENTS_SQL = "WITH RECURSIVE " + PRICING_RELATIONS_SQL + """,
-nodes AS (SELECT port_id FROM stage_ports WHERE port_id BETWEEN 0 AND 9999),
+nodes AS (SELECT port_id FROM stage_ports),
 e AS (SELECT DISTINCT origin_port_id AS a, destination_port_id AS b FROM stage_datapoints
       WHERE origin_port_id <> destination_port_id
         AND origin_port_id IN (SELECT port_id FROM nodes) AND destination_port_id IN (SELECT port_id FROM nodes)),

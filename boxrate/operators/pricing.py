@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from boxrate.functions.dates import clip_to_range, days_between
 from boxrate.functions.lanes import lane_destination, lane_origin
 from boxrate.operators.inputs import StagedInputs
+from boxrate.operators.iterate import cut_lineage
 from boxrate.operators.joins import broadcast_bounded, broadcast_if_small
 from boxrate.operators.quantiles import DEFAULT_HOT_ROWS, percentile_cont, split_percentiles
 from boxrate.operators.staging import STAGED_RELATIONS_SQL, _expand_copies, charge_sums
@@ -172,9 +173,10 @@ def attach_ports(df: DataFrame, stage_ports: DataFrame) -> DataFrame:
     return decoded.join(origin, "origin_port_id").join(dest, "destination_port_id")
 
 
-def lane_prices_with_coverage(totals: DataFrame, stage_ports: DataFrame, params: Params) -> DataFrame:
+def lane_prices_with_coverage(totals: DataFrame, stage_ports: DataFrame, params: Params,
+                              hot_group_rows: int | None = None) -> DataFrame:
     """Daily lane prices plus their ``company_coverage`` and ``supplier_coverage``."""
-    stats = lane_day_stats(totals).withColumn("dq_ok", coverage_flag(params))
+    stats = lane_day_stats(totals, hot_group_rows).withColumn("dq_ok", coverage_flag(params))
     return attach_ports(stats, stage_ports).select(*LANE_PRICE_COLUMNS, "company_coverage", "supplier_coverage")
 
 
@@ -188,49 +190,27 @@ def contract_values(totals: DataFrame) -> DataFrame:
     return totals.where(F.col("total_charge_usd").isNotNull())
 
 
-def hot_lanes(staged: StagedInputs, params: Params, hot_group_rows: int) -> DataFrame:
-    """(lane, container type) pairs whose lane-days may hold more than ``hot_group_rows`` values.
+def has_hot_lane(staged: StagedInputs, hot_group_rows: int) -> bool:
+    """Whether any lane and container type has more than ``hot_group_rows`` feed rows.
 
-    The bound is the lane's raw feed rows when the inputs carry them, else
-    its staged contract rows (copies counted) overlapping the range: no
-    lane-day can have more values. It needs no day expansion, and at most
-    ``rows / hot_group_rows`` lanes qualify.
+    No lane-day can have more values than its lane has rows, so without such a
+    lane no group is large.
     """
-    if staged.lane_rows is not None:
-        bound = staged.lane_rows.select("lane_id", "equipment_id", F.col("rows").alias("_bound"))
-    else:
-        bound = (_contracts_in_range(staged, params).groupBy("lane_id", "equipment_id")
-                 .agg(F.sum("copies").alias("_bound")))
-    return bound.where(F.col("_bound") > F.lit(hot_group_rows)).select("lane_id", "equipment_id")
-
-
-def _restrict_lanes(staged: StagedInputs, lanes: DataFrame, how: str) -> StagedInputs:
-    return StagedInputs(staged.datapoints.join(lanes, ["lane_id", "equipment_id"], how), staged.charges,
-                        staged.rates, staged.ports, staged.regions, staged.lane_rows)
+    return not staged.lane_rows.where(F.col("rows") > F.lit(hot_group_rows)).isEmpty()
 
 
 def lane_prices_with_coverage_split(staged: StagedInputs, params: Params,
                                     hot_group_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Lane prices with coverage; hot lanes take the bucketed exact median.
+    """Lane prices with coverage; large lane-days take the bucketed exact median.
 
-    Lanes are split before any day is expanded, so each contract is priced in
-    exactly one branch. Ordinary lanes use one aggregation per lane-day; the
-    few hot lanes (see ``hot_lanes``) get medians that never hold a lane-day
-    whole in one task. When the inputs carry per-lane row bounds and no lane
-    is hot, only the ordinary branch is built.
+    Contract totals are always formed from whole contracts. Where a lane-day may
+    be large they are stored once, and ``lane_day_stats`` ranks the values of
+    such groups in slices. Both ways give the same exact medians.
     """
-    if hot_group_rows is None:
-        return lane_prices_with_coverage(daily_contract_totals(staged, params), staged.ports, params)
-    hot = hot_lanes(staged, params, hot_group_rows)
-    if staged.lane_rows is not None and hot.isEmpty():
-        # The bound comes from a three-column scan, so this check is cheap and
-        # spares the common case the second branch.
-        return lane_prices_with_coverage(daily_contract_totals(staged, params), staged.ports, params)
-    cold_totals = daily_contract_totals(_restrict_lanes(staged, hot, "left_anti"), params)
-    hot_totals = daily_contract_totals(_restrict_lanes(staged, hot, "left_semi"), params)
-    stats = lane_day_stats(cold_totals, None).unionByName(lane_day_stats(hot_totals, hot_group_rows))
-    priced = attach_ports(stats.withColumn("dq_ok", coverage_flag(params)), staged.ports)
-    return priced.select(*LANE_PRICE_COLUMNS, "company_coverage", "supplier_coverage")
+    totals = daily_contract_totals(staged, params)
+    if hot_group_rows is None or (staged.lane_rows is not None and not has_hot_lane(staged, hot_group_rows)):
+        return lane_prices_with_coverage(totals, staged.ports, params)
+    return lane_prices_with_coverage(cut_lineage(totals), staged.ports, params, hot_group_rows)
 
 
 def daily_lane_prices(staged: StagedInputs, params: Params, hot_group_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:

@@ -143,6 +143,10 @@ def missing_exchange_rates(spark: SparkSession, folder: str, params: Params = Pa
     return diagnostics.missing_exchange_rates(staged_inputs(spark, folder), params)
 
 
+def feed_file_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.feed_file_gaps(spark.read.parquet(f"{folder}/feed_files.parquet"))
+
+
 def unpriced_contract_days(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
     return diagnostics.unpriced_contract_days(staged_inputs(spark, folder), params)
 

@@ -8,6 +8,7 @@ partition instead of adding to it.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame
@@ -74,10 +75,16 @@ def stage_feed_files(wh: Warehouse, feed: str, first_file: int, last_file: int |
             .groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_staged")))
 
 
-def stage_feed_file(wh: Warehouse, feed: str, file_id: int, require_unique_ids: bool = False) -> int:
-    """Stage one loaded feed file; return how many rows it added."""
-    counts = stage_feed_files(wh, feed, file_id, file_id, require_unique_ids).collect()
-    return int(counts[0]["rows_staged"]) if counts else 0
+def stage_pending_files(wh: Warehouse, feed: str) -> None:
+    """Stage every recorded file after the last one that added staged rows.
+
+    This includes files that an earlier run loaded but did not get to stage.
+    Staging a file again replaces its rows, so files that added none do no harm.
+    """
+    staged = wh.read(STAGE, feed).agg(F.coalesce(F.max("file_id"), F.lit(0)).alias("last")).first()["last"]
+    last = wh.last_file(feed)
+    if last > staged:
+        stage_feed_files(wh, feed, staged + 1, last)
 
 
 def warehouse_inputs(wh: Warehouse) -> StagedInputs:
@@ -122,8 +129,7 @@ def refresh(wh: Warehouse, feed_dir: str, params: Params, run_ts: dt.datetime, f
     """
     loaded = feeds.ingest_run(wh, feed_dir, run_ts, template)
     for feed in feeds.FEEDS:
-        if loaded[feed] is not None:
-            stage_feed_files(wh, feed, loaded[feed])
+        stage_pending_files(wh, feed)
     publish_prices(wh, pricing.daily_lane_prices(warehouse_inputs(wh), params), run_ts, first_run)
     return loaded
 
@@ -138,12 +144,25 @@ def backfill(wh: Warehouse, staged: StagedInputs, params: Params) -> DataFrame:
 
 def affected_lane_days(staged: StagedInputs, new_contracts: DataFrame, new_charges: DataFrame,
                        params: Params) -> DataFrame:
-    """(day, lane, container type) keys a set of newly staged contracts and charge lines can change."""
+    """(day, lane, container type) keys a set of newly staged contracts and charge lines can change.
+
+    A contract staged with several rows adds its total of a day to the lanes of
+    all of them, so each day of any row counts for every lane of the contract.
+    """
     touched_ids = (new_contracts.select("datapoint_id").unionByName(new_charges.select("datapoint_id")).distinct())
     contracts = staged.datapoints.join(touched_ids, "datapoint_id", "left_semi")
     clipped = clip_to_range(contracts, params.start_date, params.end_date, "valid_from_date", "valid_to_date")
-    return (clipped.select(F.explode(days_between("day_lo", "day_hi")).alias("estimation_date"), "lane_id",
-                           "equipment_id").distinct())
+    lanes = clipped.select("day_lo", "day_hi", F.explode("versions").alias("v")).select(
+        "day_lo", "day_hi", "v.lane_id", "v.equipment_id").distinct()
+    return lanes.select(F.explode(days_between("day_lo", "day_hi")).alias("estimation_date"), "lane_id",
+                        "equipment_id").distinct()
+
+
+def contracts_on_lanes(staged: StagedInputs, keys: DataFrame) -> StagedInputs:
+    """The inputs with only the contracts that have a row on a lane of ``keys``, each with all its rows."""
+    lanes = keys.select("lane_id", "equipment_id").distinct()
+    ids = staged.datapoints.join(lanes, ["lane_id", "equipment_id"], "left_semi").select("datapoint_id").distinct()
+    return dataclasses.replace(staged, datapoints=staged.datapoints.join(ids, "datapoint_id", "left_semi"))
 
 
 def merge_lane_days(current: DataFrame, fresh: DataFrame, keys: DataFrame) -> DataFrame:
@@ -157,15 +176,12 @@ def upsert_prices(wh: Warehouse, staged: StagedInputs, new_contracts: DataFrame,
                   params: Params) -> DataFrame:
     """Recompute only the lane-days touched by new rows and merge them into the published table.
 
-    Touched keys are recomputed from the full staged inputs, restricted to the
-    touched lanes. In each touched day, rows of touched keys are inserted,
+    Touched keys are recomputed from all contracts with a row on a touched lane. In each touched day, rows of touched keys are inserted,
     replaced or deleted; rows of other keys are carried over unchanged, and
     days without a touched key are not rewritten at all.
     """
     keys = cut_lineage(affected_lane_days(staged, new_contracts, new_charges, params))
-    lanes = keys.select("lane_id", "equipment_id").distinct()
-    subset = StagedInputs(staged.datapoints.join(lanes, ["lane_id", "equipment_id"], "left_semi"),
-                          staged.charges, staged.rates, staged.ports, staged.regions)
+    subset = contracts_on_lanes(staged, keys)
     merged = cut_lineage(merge_lane_days(wh.prices(), pricing.daily_lane_prices(subset, params), keys))
     wh.overwrite_price_days(merged)
     # A touched day whose rows all disappeared has no partition in ``merged``.

@@ -167,6 +167,11 @@ PARTITIONED_SCHEMAS = {
 }
 
 
+def _by_day(prices: DataFrame) -> DataFrame:
+    """One sorted file per day: a day has a row per lane and container type, and readers of a lane skip the rest."""
+    return prices.repartition("estimation_date").sortWithinPartitions("estimation_date", "lane_id", "equipment_id")
+
+
 class Warehouse:
     """Paths and typed tables of one warehouse root."""
 
@@ -272,17 +277,7 @@ class Warehouse:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_id").parquet(self.path(RAW, feed)))
 
-    def feed_rows(self, feed: str, with_file_id: bool = False) -> DataFrame:
-        """Raw rows of the files the ledger records (unrecorded partitions stay hidden)."""
-        rows = self.read(RAW, feed).join(F.broadcast(self.recorded_files(feed)), "file_id", "left_semi")
-        return rows if with_file_id else rows.drop("file_id")
-
     # -- staged tables --------------------------------------------------------
-    def write_staged_partition(self, table: str, file_id: int, rows: DataFrame) -> None:
-        (rows.withColumn("file_id", F.lit(file_id).cast("int"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_id").parquet(self.path(STAGE, table)))
-
     def staged(self, table: str, before_file: int | None = None) -> DataFrame:
         """Staged rows, optionally only those staged from files before ``before_file``."""
         rows = self.read(STAGE, table)
@@ -296,11 +291,11 @@ class Warehouse:
 
     def replace_prices(self, prices: DataFrame) -> None:
         """Replace the whole published table (days outside the new result disappear)."""
-        prices.write.mode("overwrite").partitionBy("estimation_date").parquet(self.path(FINAL, PRICES))
+        _by_day(prices).write.mode("overwrite").partitionBy("estimation_date").parquet(self.path(FINAL, PRICES))
 
     def overwrite_price_days(self, rows: DataFrame) -> None:
         """Rewrite only the day partitions present in ``rows``; other days keep their files."""
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (_by_day(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("estimation_date").parquet(self.path(FINAL, PRICES)))
 
     def coverage(self) -> DataFrame:

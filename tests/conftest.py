@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ("datapoints", "charges", "exchange_rates", "ports", "regions")
+RAW_TABLES = ("datapoints", "charges", "exchange_rates", "ports", "regions", "feed_files")
 
 
 @pytest.fixture(scope="session")

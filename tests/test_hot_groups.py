@@ -28,8 +28,7 @@ def test_split_percentiles_exact_with_duplicates(spark):
 
 def test_hot_lanes_priced_like_ordinary_lanes(spark, sf_small):
     staged = batch.staged_inputs(spark, sf_small)
-    hot = pricing.hot_lanes(staged, Params(), 20)
-    assert hot.count() > 0
+    assert pricing.has_hot_lane(staged, 20)
     forced = pricing.daily_lane_prices(staged, Params(), hot_group_rows=20)
     single = pricing.daily_lane_prices(staged, Params(), hot_group_rows=None)
     assert_same_rows(collect_rows(forced), collect_rows(single))

@@ -22,6 +22,7 @@ CASES = [
     (batch.unknown_port_lanes, diagnostics.UNKNOWN_PORT_LANES_SQL),
     (batch.dangling_port_regions, diagnostics.DANGLING_PORT_REGIONS_SQL),
     (batch.missing_exchange_rates, diagnostics.MISSING_EXCHANGE_RATES_SQL),
+    (batch.feed_file_gaps, diagnostics.FEED_FILE_GAPS_SQL),
     (batch.unpriced_contract_days, diagnostics.UNPRICED_CONTRACT_DAYS_SQL),
     (batch.incremental_vs_rebuild_diff, diagnostics.INCREMENTAL_VS_REBUILD_DIFF_SQL),
     (batch.conflicting_exchange_rates, diagnostics.CONFLICTING_EXCHANGE_RATES_SQL),
