@@ -40,40 +40,47 @@ def quality_report(docs: DataFrame) -> DataFrame:
     ``n_repeat_words``, ``base_failed`` and ``kept``. A null text counts as empty, and
     empty texts fail. Null languages and sources are groups of their own.
     """
-    return _judged(docs.select("doc_id", "text", "lang", "source")).select(
-        "doc_id", *(F.col(f"_quality.{c}") for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")), F.col("_base_failed").alias("base_failed"), F.col("_kept").alias("kept"))
+    rows = _with_limits(docs.select("doc_id", "text", "lang", "source")).select("doc_id", _verdict().alias("found"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return rows.select("doc_id", *(F.col(f"found.counts.{c}") for c in counts), "found.base_failed", "found.kept")
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep."""
-    return _judged(docs).where("_kept").select(docs.columns)
+    return _with_limits(docs).where(_verdict()["kept"]).select(docs.columns)
 
 
-def _judged(docs: DataFrame) -> DataFrame:
-    limits = stored(_limits(docs.select("lang", "source", _measures().alias("_quality"))), "limits")
-    rows = docs.withColumn("_quality", _measures(repeats=True))
+def _with_limits(docs: DataFrame) -> DataFrame:
+    """``docs`` with the limits of their language and source."""
+    limits = stored(_limits(docs.select("lang", "source", _measures().alias("counts"))), "limits")
     same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    rows = rows.join(limits, same, "left")
-    failed = F.expr(f"_quality.n_words < {LEAST_WORDS} or 100 * _quality.n_repeat_words > {MOST_REPEATED_PERCENT} * _quality.n_words")
-    usual = F.lit(True)
-    for name, value in _values().items():
-        usual &= F.coalesce(value <= F.col(f"_most_{name}"), F.lit(True))
-    return rows.withColumn("_base_failed", failed).withColumn("_kept", ~failed & usual)
+    return docs.join(limits, same, "left")
 
 
-def _values() -> dict[str, Column]:
+def _verdict() -> Column:
+    """Counts of a text, whether the fixed rules reject it, and whether all rules keep it."""
+    def judge(counts: Column) -> Column:
+        failed = (counts["n_words"] < LEAST_WORDS) | (100 * counts["n_repeat_words"] > MOST_REPEATED_PERCENT * counts["n_words"])
+        kept = ~failed
+        for name, value in _values(counts).items():
+            kept &= F.coalesce(value <= F.col(f"_most_{name}"), F.lit(True))
+        return F.struct(counts.alias("counts"), failed.alias("base_failed"), kept.alias("kept"))
+
+    return _with(_measures(repeats=True), judge)
+
+
+def _values(counts: Column) -> dict[str, Column]:
     """The measures that have adaptive limits, from the counts of a document."""
-    count = lambda name: F.col(f"_quality.{name}")
     return {
-        "word_length": F.try_divide(count("word_chars"), count("n_words")),
-        "symbols": F.try_divide(1000 * count("n_symbols"), count("word_chars")),
-        "repeated_lines": F.try_divide(1000 * count("n_dup_lines"), count("n_lines")),
+        "word_length": F.try_divide(counts["word_chars"], counts["n_words"]),
+        "symbols": F.try_divide(1000 * counts["n_symbols"], counts["word_chars"]),
+        "repeated_lines": F.try_divide(1000 * counts["n_dup_lines"], counts["n_lines"]),
     }
 
 
 def _limits(rows: DataFrame) -> DataFrame:
     """``_lang``, ``_source`` and the highest usual value of each measure."""
-    values = F.array(*(F.struct(F.lit(name).alias("measure"), value.alias("value")) for name, value in _values().items()))
+    values = F.array(*(F.struct(F.lit(name).alias("measure"), value.alias("value")) for name, value in _values(F.col("counts")).items()))
     bucket = F.when(F.col("value") > 0, F.ceil(F.log("value") / F.log(F.lit(BUCKET_RATIO)))).otherwise(F.lit(-(10**6)))
     sketches = (rows.select("lang", "source", F.inline(values)).where("value is not null")
                 .groupBy("lang", "source", "measure", bucket.alias("bucket")).agg(F.count("*").alias("n")))
