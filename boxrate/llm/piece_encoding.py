@@ -17,6 +17,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -87,9 +88,9 @@ class Pieces:
             self.longest[piece[-1]] = max(len(piece), self.longest.get(piece[-1], 1))
         self.borders: dict[tuple[str, str], bool] = {}
         cuts = [c for c in map(re.compile, CUTS) if all(len(c.findall(piece)) == 1 for piece in self.known)]
-        self.encoder = Encoder(cuts[0].findall, self._walk)
+        self.encoder = Encoder(cuts[0].findall, self._walk, "<i4")
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         return self.encoder.ids([MARK + t.replace(" ", MARK) if t else "" for t in texts])
 
     def decode(self, ids: list[int]) -> str:

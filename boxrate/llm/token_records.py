@@ -60,8 +60,8 @@ def read_documents(index: DataFrame) -> DataFrame:
 
 
 @lru_cache(maxsize=1)
-def _encoder(path: str) -> tuple[Encoder, int]:
-    """An encoder for a tokenizer file, and the bytes of an id.
+def _encoder(path: str) -> Encoder:
+    """An encoder for a tokenizer file; ids take two bytes where all of them fit.
 
     Byte-level tokenizers never join a letter or digit to other characters after it, nor
     a space before a letter to what precedes it, so their texts can be cut there.
@@ -73,22 +73,22 @@ def _encoder(path: str) -> tuple[Encoder, int]:
     tokenizer = Tokenizer.from_file(path)
     kind = json.loads(tokenizer.to_str()).get("pre_tokenizer") or {}
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    split = re.compile(r"(?<=[^\W_])(?=\W)|(?= \w)").split
+    split = re.compile(r" ?[^\W_]+|[\W_]+?(?= [^\W_])|[\W_]+[^\W_]*").findall
     cuttable = kind.get("type") == "ByteLevel" and not kind.get("add_prefix_space")
     cut = lambda text: split(text) if cuttable and not any(s in text for s in special) else [text]
-    encode = lambda units: [e.ids for e in tokenizer.encode_batch(units, add_special_tokens=False)]
-    return Encoder(cut, encode), 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
+    encode = lambda units: [e.ids for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)]
+    return Encoder(cut, encode, "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
 
 def _writer(tokenizer: str, end_id: int, folder: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, width = _encoder(tokenizer)
+        encoder = _encoder(tokenizer)
         part, file, at = TaskContext.get().partitionId(), None, 0
         for batch in words.slices(batches, "text"):
             if file is None:
                 uri, file = new_file(folder, ".tokens")
             documents = batch["doc_id"].to_pylist()
-            ids = [np.array([*own, end_id], f"<u{width}") for own in encoder.ids([t or "" for t in batch["text"].to_pylist()])]
+            ids = [np.append(own, own.dtype.type(end_id)) for own in encoder.ids([t or "" for t in batch["text"].to_pylist()])]
             records = framed([_data(d, own) for d, own in zip(documents, ids)])
             file.write(b"".join(records))
             sizes = np.array([len(r) for r in records])
