@@ -49,7 +49,8 @@ def read_tokens(index: DataFrame) -> DataFrame:
     """What the files of ``index`` hold: ``doc_id``, ``start`` (tokens before it in all files), ``n_tokens``, ``ids_crc32``."""
     parts = index.groupBy("part", "file").agg(F.sum("n_tokens").alias("n"))
     before = stored(parts.select("part", "file", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before")), "parts")
-    found = before.select("part", "file").repartition("part").mapInArrow(_totals, TOKENS)
+    # A given number of partitions stays as it is; the rows are small, the files they name are not.
+    found = before.select("part", "file").repartitionByRange(max(1, before.count()), "part").mapInArrow(_totals, TOKENS)
     # One row per file.
     return found.join(F.broadcast(before), "part").select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "ids_crc32")
 
