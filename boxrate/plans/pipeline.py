@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import functools
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from boxrate.operators.inputs import StagedInputs
 from boxrate.operators.iterate import cut_lineage
 from boxrate.params import Params
 from boxrate.sources import feeds
-from boxrate.sources.warehouse import RAW, STAGE, Warehouse
+from boxrate.sources.warehouse import LEDGER, QUARANTINE, RAW, RAW_TABLES, STAGE, Warehouse
 
 
 class DuplicateIdsError(ValueError):
@@ -87,6 +89,12 @@ def stage_pending_files(wh: Warehouse, feed: str) -> None:
         stage_feed_files(wh, feed, staged + 1, last)
 
 
+def quarantine_ports(wh: Warehouse, raw_ports: DataFrame) -> DataFrame:
+    """Replace the quarantine table with the surplus rows of ``raw_ports`` and return it."""
+    staging.quarantine_duplicate_ports(raw_ports).write.mode("overwrite").parquet(wh.path(STAGE, QUARANTINE))
+    return wh.read(STAGE, QUARANTINE)
+
+
 def warehouse_inputs(wh: Warehouse) -> StagedInputs:
     """Staged inputs for pricing from the warehouse's staged tables and raw snapshots."""
     return StagedInputs.from_staged(
@@ -125,11 +133,15 @@ def refresh(wh: Warehouse, feed_dir: str, params: Params, run_ts: dt.datetime, f
     """One scheduled run: ingest and stage the next file per feed, rebuild prices, audit.
 
     Returns the file number loaded per feed (None where no file was waiting).
-    With no new file the rebuilt table equals the previous one.
+    With no new file the rebuilt table equals the previous one. The staged tables
+    don't depend on each other, so their jobs run side by side.
     """
     loaded = feeds.ingest_run(wh, feed_dir, run_ts, template)
-    for feed in feeds.FEEDS:
-        stage_pending_files(wh, feed)
+    with ThreadPoolExecutor() as pool:
+        jobs = [pool.submit(stage_pending_files, wh, feed) for feed in feeds.FEEDS]
+        jobs.append(pool.submit(quarantine_ports, wh, wh.read(RAW, "ports")))
+    for job in jobs:
+        job.result()
     publish_prices(wh, pricing.daily_lane_prices(warehouse_inputs(wh), params), run_ts, first_run)
     return loaded
 
@@ -214,31 +226,23 @@ def loaded_file_report(wh: Warehouse) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def raw_layer_report(wh: Warehouse, column_counts: dict[str, int]) -> DataFrame:
-    """(table_name, row_count, column_count) for the raw tables and the ledger."""
-    parts = []
-    for table, n_cols in column_counts.items():
-        counted = wh.read(RAW, table).agg(F.count(F.lit(1)).alias("row_count")) if wh.exists(RAW, table) else \
-            wh.spark.range(1).select(F.lit(0).cast("long").alias("row_count"))
-        parts.append(counted.select(F.lit(table).alias("table_name"), "row_count",
-                                    F.lit(n_cols).cast("int").alias("column_count")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def raw_layer_report(wh: Warehouse) -> DataFrame:
+    """(table_name, row_count, column_count) for the raw tables and the ledger, as they are now."""
+    return _counted(wh, [(RAW, table) for table in (*RAW_TABLES, LEDGER)]).select("table_name", "row_count", "column_count")
 
 
 def table_inventory(wh: Warehouse) -> DataFrame:
     """(layer, table_name, column_count, row_count) for every table of the warehouse."""
-    parts = []
-    for layer, table in (("raw", "file_metadata"), ("raw", "datapoints"), ("raw", "charges"), ("raw", "ports"),
+    return _counted(wh, [("raw", "file_metadata"), ("raw", "datapoints"), ("raw", "charges"), ("raw", "ports"),
                          ("raw", "regions"), ("raw", "exchange_rates"), ("stage", "datapoints"),
-                         ("stage", "charges"), ("final", "charges_aggregated"), ("final", "counter")):
+                         ("stage", "charges"), ("final", "charges_aggregated"), ("final", "counter")])
+
+
+def _counted(wh: Warehouse, tables: list[tuple[str, str]]) -> DataFrame:
+    parts = []
+    for layer, table in tables:
         df = wh.read(layer, table)
         parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(layer).alias("layer"), F.lit(table).alias("table_name"),
             F.lit(len(df.columns)).cast("int").alias("column_count"), "row_count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return functools.reduce(DataFrame.unionByName, parts)

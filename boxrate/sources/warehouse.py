@@ -12,6 +12,8 @@ shared file system or object store works and no catalog service is needed.
   replaced on every load.
 * ``stage/datapoints`` and ``stage/charges`` hold staged rows, partitioned by
   the ``file_id`` that delivered them, for the same retry safety.
+* ``stage/ports_quarantine`` holds the surplus rows of repeated port ids with the
+  reason; each refresh replaces it.
 * ``final/charges_aggregated`` is the published daily lane price table,
   partitioned by ``estimation_date``; ``final/counter`` is the run audit, kept
   as numbered snapshot versions (the audit is rewritten each run, and a new
@@ -136,6 +138,7 @@ LEDGER = "file_metadata"
 PRICES = "charges_aggregated"
 AUDIT = "counter"
 COVERAGE = "lane_coverage"
+QUARANTINE = "ports_quarantine"
 STREAM_STATS = "stream_file_stats"
 ARRIVAL_STATS = "arrival_file_stats"
 SEEN_IDS = "seen_ids"
@@ -168,8 +171,13 @@ PARTITIONED_SCHEMAS = {
 
 
 def _by_day(prices: DataFrame) -> DataFrame:
-    """One sorted file per day: a day has a row per lane and container type, and readers of a lane skip the rest."""
-    return prices.repartition("estimation_date").sortWithinPartitions("estimation_date", "lane_id", "equipment_id")
+    """One sorted file per day: a day has a row per lane and container type, and readers of a lane skip the rest.
+
+    The number of partitions is given, so that Spark doesn't merge small days into
+    one task, which would write all of their files in turn.
+    """
+    tasks = int(prices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return prices.repartition(tasks, "estimation_date").sortWithinPartitions("estimation_date", "lane_id", "equipment_id")
 
 
 class Warehouse:

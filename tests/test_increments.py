@@ -71,8 +71,14 @@ def test_refresh_stages_files_that_an_interrupted_run_left(spark, tmp_path):
         if interrupted:
             feeds.ingest_run(wh, incoming, RUN1, feeds.DEFAULT_FILE_TEMPLATE)
         pipeline.refresh(wh, incoming, PARAMS, RUN2)
+        pipeline.refresh(wh, incoming, PARAMS, RUN2)
         results.append(_prices(wh))
     assert results[0] and results[0] == results[1]
+    staged = wh.staged("datapoints").count()
+    wh.reset_raw()
+    assert sorted(map(tuple, pipeline.raw_layer_report(wh).collect())) == [
+        ("charges", 0, 4), ("datapoints", 0, 10), ("exchange_rates", 0, 3), ("file_metadata", 0, 7), ("ports", 0, 6), ("regions", 0, 3)]
+    assert wh.staged("datapoints").count() == staged > 0 and _prices(wh) == results[1]
 
 
 def test_reversed_range_has_no_missing_rates(spark):
