@@ -119,7 +119,9 @@ def _rows(hashes: np.ndarray, ids: np.ndarray, places: np.ndarray, later_only: b
     firsts = np.flatnonzero(opens)
     lasts = np.append(firsts[1:], len(hashes))[:len(firsts)] - 1
     settled = ids > ids[firsts][group] if later_only else (ids[firsts] < ids[lasts])[group]
-    ask = ~settled
+    # In the order of the texts, so that neighbouring rows are alike and shrink when shuffled.
+    ask = np.flatnonzero(~settled)
+    ask = ask[np.argsort(order[ask])]
     stand = firsts[settled[firsts]]
     done = np.flatnonzero(settled)
     done = done[np.lexsort((places[done], ids[done]))]
