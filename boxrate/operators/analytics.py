@@ -3,27 +3,29 @@
 Medians and percentiles are exact and interpolated (PERCENTILE_CONT). Unless a
 job says otherwise, only non-null contract totals are values. Distinct
 companies and carriers are counted with sets, which stay small because the
-company and carrier populations are fixed; distinct contract ids use a single
-``count_distinct``, which Spark plans as a two-level aggregation without
-expanding rows.
+company and carrier populations are fixed. Where a job takes ``hot_rows``, groups
+with more values than that get their percentiles without any task holding them whole
+(``quantiles.group_percentiles``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxrate.functions.dates import clip_to_range, days_between, month_start, week_start
 from boxrate.functions.lanes import lane_destination, lane_origin
 from boxrate.operators.inputs import StagedInputs
-from boxrate.operators.joins import broadcast_bounded, broadcast_if_small
+from boxrate.operators.iterate import cut_lineage
+from boxrate.operators.joins import broadcast_bounded
 from boxrate.operators.pricing import (
+    LANE_DAY_KEY,
     PRICING_RELATIONS_SQL,
     contract_values,
     lane_ports,
     rates_in_range,
 )
-from boxrate.operators.quantiles import percentile_cont
+from boxrate.operators.quantiles import DEFAULT_HOT_ROWS, group_percentiles, percentile_cont
 from boxrate.operators.staging import STAGED_RELATIONS_SQL, _expand_copies
 from boxrate.params import Params
 
@@ -32,33 +34,47 @@ def _distinct_small(c: str):
     return F.size(F.collect_set(c)).cast("long")
 
 
-def lane_price_percentiles(totals: DataFrame) -> DataFrame:
+def lane_price_percentiles(totals: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """Per (day, lane, container type): value count and the 10th, 25th, 75th and 90th percentiles."""
-    return contract_values(totals).groupBy("estimation_date", "lane_id", "equipment_id").agg(
-        F.count(F.lit(1)).alias("contracts"),
-        *[percentile_cont("total_charge_usd", q).alias(f"p{int(q * 100)}") for q in (0.10, 0.25, 0.75, 0.90)])
+    quantiles = {"p10": 0.10, "p25": 0.25, "p75": 0.75, "p90": 0.90}
+    return group_percentiles(contract_values(totals), LANE_DAY_KEY, "total_charge_usd", quantiles,
+                             [F.count(F.lit(1)).alias("contracts")], hot_rows)
+
+
+def lane_day_medians(totals: DataFrame, hot_rows: int | None = None) -> DataFrame:
+    """Per (day, lane, container type): value count and median, lanes with unknown ports included."""
+    return group_percentiles(contract_values(totals), LANE_DAY_KEY, "total_charge_usd", {"median_charge_usd": 0.5},
+                             [F.count(F.lit(1)).alias("contracts")], hot_rows)
+
+
+def _period_prices(totals: DataFrame, period: str, start: Column, others: list[Column],
+                   hot_rows: int | None) -> DataFrame:
+    """Mean, median, contract-days and distinct contracts per period, lane and container type.
+
+    A contract counts on its first day in the period. Totals come grouped by contract,
+    so finding that day costs a sort, while ``count_distinct`` would keep a table of values
+    for every contract beside an exact median.
+    """
+    keys = [period, "lane_id", "equipment_id"]
+    days = Window.partitionBy("datapoint_id", *keys).orderBy("estimation_date")
+    values = contract_values(totals).withColumn(period, start).withColumn("_first", F.row_number().over(days) == 1)
+    return group_percentiles(values, keys, "total_charge_usd", {"median_usd": 0.5}, [
+        F.avg("total_charge_usd").alias("mean_usd"), F.count(F.lit(1)).alias("contract_days"),
+        F.count_if("_first").alias("contracts"), *others], hot_rows)
 
 
-def weekly_lane_prices(totals: DataFrame) -> DataFrame:
+def weekly_lane_prices(totals: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """Monday-to-Sunday mean and median price per lane and container type."""
-    return (contract_values(totals).withColumn("week_start", week_start("estimation_date"))
-            .groupBy("week_start", "lane_id", "equipment_id").agg(
-                F.avg("total_charge_usd").alias("mean_usd"),
-                percentile_cont("total_charge_usd", 0.5).alias("median_usd"),
-                F.count(F.lit(1)).alias("contract_days"),
-                F.count_distinct("datapoint_id").alias("contracts"),
-                _distinct_small("company_id").alias("companies"),
-                _distinct_small("supplier_id").alias("suppliers")))
+    others = [_distinct_small("company_id").alias("companies"), _distinct_small("supplier_id").alias("suppliers")]
+    return _period_prices(totals, "week_start", week_start("estimation_date"), others, hot_rows).select(
+        "week_start", "lane_id", "equipment_id", "mean_usd", "median_usd", "contract_days", "contracts", "companies",
+        "suppliers")
 
 
-def monthly_lane_prices(totals: DataFrame) -> DataFrame:
+def monthly_lane_prices(totals: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """Calendar-month mean and median price per lane and container type."""
-    return (contract_values(totals).withColumn("month", month_start("estimation_date"))
-            .groupBy("month", "lane_id", "equipment_id").agg(
-                F.avg("total_charge_usd").alias("mean_usd"),
-                percentile_cont("total_charge_usd", 0.5).alias("median_usd"),
-                F.count(F.lit(1)).alias("contract_days"),
-                F.count_distinct("datapoint_id").alias("contracts")))
+    return _period_prices(totals, "month", month_start("estimation_date"), [], hot_rows).select(
+        "month", "lane_id", "equipment_id", "mean_usd", "median_usd", "contract_days", "contracts")
 
 
 def lane_price_changes(trusted: DataFrame) -> DataFrame:
@@ -104,34 +120,33 @@ def lane_price_volatility(trusted: DataFrame) -> DataFrame:
 def lane_price_index(trusted: DataFrame, params: Params) -> DataFrame:
     """Average trusted median relative to the range's first day, over lanes priced on both days.
 
-    The base-day table has at most one row per lane and container type (a
-    fixed universe), joined with a size check.
+    Medians that are not numbers or not above zero don't take part. The window holds
+    at most one row per day of the range.
     """
-    positive = trusted.where(F.col("median_charge_usd") > 0).select("estimation_date", "lane_id", "equipment_id",
-                                                                     "median_charge_usd")
-    base = broadcast_if_small(positive.where(F.col("estimation_date") == F.lit(params.start_date))
-                              .select("lane_id", "equipment_id", F.col("median_charge_usd").alias("base")))
-    return (positive.join(base, ["lane_id", "equipment_id"])
+    median = F.col("median_charge_usd")
+    lane = Window.partitionBy("lane_id", "equipment_id")
+    base = F.max(F.when(F.col("estimation_date") == F.lit(params.start_date), median)).over(lane)
+    return (trusted.where((median > 0) & ~F.isnan(median)).withColumn("base", base).where("base is not null")
             .groupBy("estimation_date")
             .agg(F.count(F.lit(1)).alias("pairs"),
                  (F.lit(100.0) * F.avg(F.col("median_charge_usd") / F.col("base"))).alias("index_value")))
 
 
-def price_outlier_contracts(totals: DataFrame, min_values: int = 5, threshold: float = 3.0) -> DataFrame:
+def price_outlier_contracts(totals: DataFrame, min_values: int = 5, threshold: float = 3.0,
+                            hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """Contract-days priced more than ``threshold`` median absolute deviations from their lane-day median.
 
     Groups need ``min_values`` values; NaN totals are not values; groups whose
-    deviation median is zero are skipped. Both medians run as window
-    aggregates over one shuffle by lane-day.
+    deviation median is zero are skipped. ``totals`` is read several times and
+    should be stored.
     """
     values = contract_values(totals).where(~F.isnan("total_charge_usd"))
-    g = Window.partitionBy("estimation_date", "lane_id", "equipment_id")
-    with_med = values.withColumns({"_n": F.count(F.lit(1)).over(g),
-                                   "median_usd": percentile_cont("total_charge_usd", 0.5).over(g)})
-    with_dev = with_med.where(F.col("_n") >= min_values).withColumn(
+    medians = group_percentiles(values, LANE_DAY_KEY, "total_charge_usd", {"median_usd": 0.5},
+                                [F.count(F.lit(1)).alias("_n")], hot_rows).where(F.col("_n") >= min_values).drop("_n")
+    with_dev = values.join(cut_lineage(medians), LANE_DAY_KEY).withColumn(
         "_dev", F.abs(F.col("total_charge_usd") - F.col("median_usd")))
-    with_mad = with_dev.withColumn("mad_usd", percentile_cont("_dev", 0.5).over(g))
-    return (with_mad.where((F.col("mad_usd") != 0) & (F.col("_dev") > F.lit(threshold) * F.col("mad_usd")))
+    spreads = group_percentiles(with_dev, LANE_DAY_KEY, "_dev", {"mad_usd": 0.5}, [], hot_rows)
+    return (with_dev.join(spreads, LANE_DAY_KEY).where((F.col("mad_usd") != 0) & (F.col("_dev") > F.lit(threshold) * F.col("mad_usd")))
             .select("estimation_date", "datapoint_id", "lane_id", "equipment_id", "total_charge_usd", "median_usd",
                     "mad_usd", (F.col("_dev") / F.col("mad_usd")).alias("score")))
 
@@ -145,37 +160,96 @@ def with_port_regions(values: DataFrame, stage_ports: DataFrame) -> DataFrame:
             .join(o, "_o").join(d, "_d").drop("_o", "_d"))
 
 
-def pooled_price_stats(values: DataFrame, keys: list[str], params: Params) -> DataFrame:
+def pooled_price_stats(values: DataFrame, keys: list[str], params: Params, hot_rows: int | None = None) -> DataFrame:
     """Pooled mean, median, value count, distinct contributors and trust flag per group."""
-    stats = values.groupBy(*keys).agg(
+    stats = group_percentiles(values, keys, "total_charge_usd", {"median_usd": 0.5}, [
         F.avg("total_charge_usd").alias("mean_usd"),
-        percentile_cont("total_charge_usd", 0.5).alias("median_usd"),
         F.count(F.lit(1)).alias("contracts"),
         _distinct_small("company_id").alias("companies"),
-        _distinct_small("supplier_id").alias("suppliers"))
-    return stats.withColumn("dq_ok", (F.col("companies") >= F.lit(params.company_coverage_ok))
-                            & (F.col("suppliers") >= F.lit(params.supplier_coverage_ok)))
+        _distinct_small("supplier_id").alias("suppliers")], hot_rows)
+    trusted = ((F.col("companies") >= F.lit(params.company_coverage_ok))
+               & (F.col("suppliers") >= F.lit(params.supplier_coverage_ok)))
+    return stats.select(*keys, "mean_usd", "median_usd", "contracts", "companies", "suppliers", trusted.alias("dq_ok"))
 
 
 REGION_PAIR_KEY = ["estimation_date", "origin_region", "destination_region", "equipment_id"]
 
 
-def region_pair_daily_prices(totals: DataFrame, stage_ports: DataFrame, params: Params) -> DataFrame:
+def region_pair_daily_prices(totals: DataFrame, stage_ports: DataFrame, params: Params,
+                             hot_rows: int | None = None) -> DataFrame:
     """Daily price between the regions of each lane's ports, pooled over contract values."""
-    return pooled_price_stats(with_port_regions(contract_values(totals), stage_ports), REGION_PAIR_KEY, params)
+    return pooled_price_stats(with_port_regions(contract_values(totals), stage_ports), REGION_PAIR_KEY, params, hot_rows)
 
 
-def port_outbound_prices(totals: DataFrame, stage_ports: DataFrame) -> DataFrame:
+def port_outbound_prices(totals: DataFrame, stage_ports: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """Daily price of all lanes leaving each staged port, per container type."""
     ports = broadcast_bounded(lane_ports(stage_ports).select(F.col("port_id").alias("origin_port_id")))
     values = (contract_values(totals)
               .withColumns({"origin_port_id": lane_origin("lane_id"), "_dest": lane_destination("lane_id")})
               .join(ports, "origin_port_id"))
-    return values.groupBy("estimation_date", "origin_port_id", "equipment_id").agg(
-        F.avg("total_charge_usd").alias("mean_usd"),
-        percentile_cont("total_charge_usd", 0.5).alias("median_usd"),
-        _distinct_small("_dest").alias("destinations"),
-        F.count(F.lit(1)).alias("contracts"))
+    keys = ["estimation_date", "origin_port_id", "equipment_id"]
+    return group_percentiles(values, keys, "total_charge_usd", {"median_usd": 0.5}, [
+        F.avg("total_charge_usd").alias("mean_usd"), _distinct_small("_dest").alias("destinations"),
+        F.count(F.lit(1)).alias("contracts")], hot_rows).select(*keys, "mean_usd", "median_usd", "destinations", "contracts")
+
+
+def company_market_benchmark(totals: DataFrame, trusted: DataFrame) -> DataFrame:
+    """What each company pays beside the trusted market median of the same days, per lane and container type.
+
+    Each contract-day weighs the same; the company's own contracts are part of the
+    market. Totals and medians that are null or NaN don't take part.
+    """
+    market = (trusted.where(~F.isnan("median_charge_usd") & F.col("median_charge_usd").isNotNull())
+              .select(*LANE_DAY_KEY, F.col("median_charge_usd").alias("market")))
+    paid = contract_values(totals).where(~F.isnan("total_charge_usd")).join(market, LANE_DAY_KEY)
+    means = paid.groupBy("company_id", "lane_id", "equipment_id").agg(
+        F.count(F.lit(1)).alias("contract_days"), F.avg("total_charge_usd").alias("company_mean_usd"),
+        F.avg("market").alias("market_mean_usd"))
+    return means.withColumn("price_ratio", F.try_divide("company_mean_usd", "market_mean_usd"))
+
+
+def coverage_threshold_sweep(prices: DataFrame, max_companies: int = 10, max_suppliers: int = 5) -> DataFrame:
+    """How many lane prices and lanes would be trusted under each pair of thresholds.
+
+    Prices are first counted per lane and coverage (cut to the highest thresholds), so few rows
+    are repeated for the thresholds that they reach. Pairs that nothing reaches have zeros.
+    """
+    spark = prices.sparkSession
+    counted = (prices.select("lane_id", F.least("company_coverage", F.lit(max_companies)).alias("c"),
+                             F.least("supplier_coverage", F.lit(max_suppliers)).alias("s"))
+               .where("c > 0 and s > 0").groupBy("lane_id", "c", "s").count())
+    reached = (counted.withColumn("min_companies", F.explode(F.sequence(F.lit(1), F.col("c").cast("int"))))
+               .withColumn("min_suppliers", F.explode(F.sequence(F.lit(1), F.col("s").cast("int")))))
+    keys = ["min_companies", "min_suppliers"]
+    found = (reached.groupBy(*keys, "lane_id").agg(F.sum("count").alias("n"))
+             .groupBy(*keys).agg(F.sum("n").alias("trusted_prices"), F.count(F.lit(1)).alias("trusted_lanes")))
+    grid = (spark.range(1, max_companies + 1).select(F.col("id").cast("int").alias("min_companies"))
+            .withColumn("min_suppliers", F.explode(F.sequence(F.lit(1), F.lit(max_suppliers)))))
+    return grid.join(found, keys, "left").select(
+        *keys, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("trusted_prices", "trusted_lanes")])
+
+
+def price_changes(old: DataFrame, new: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Lane prices that ``new`` adds to ``old`` or shows with another value.
+
+    Averages and medians differ if they moved by more than ``tolerance`` of the larger
+    absolute value, or if one side alone is null or NaN.
+    """
+    values = {"avg_charge_usd": "avg_usd", "median_charge_usd": "median_usd", "dq_ok": "dq_ok"}
+    before, after = (df.select(*LANE_DAY_KEY, F.lit(True).alias(f"_{side}"),
+                               *[F.col(c).alias(f"{side}_{name}") for c, name in values.items()])
+                     for df, side in ((old, "old"), (new, "new")))
+
+    def moved(name: str) -> Column:
+        a, b = F.col(f"old_{name}"), F.col(f"new_{name}")
+        apart = F.abs(a - b) > F.lit(tolerance) * F.greatest(F.abs(a), F.abs(b))
+        return ~a.eqNullSafe(b) & F.coalesce(apart | F.isnan(a) | F.isnan(b), F.lit(True))
+
+    changed = moved("avg_usd") | moved("median_usd") | (F.col("old_dq_ok") != F.col("new_dq_ok"))
+    added = F.col("_old").isNull()
+    return after.join(before, LANE_DAY_KEY, "left").where(added | changed).select(
+        *LANE_DAY_KEY, F.when(added, "added").otherwise("changed").alias("change"),
+        *[f"{side}_{name}" for name in values.values() for side in ("old", "new")])
 
 
 def top_lanes_by_contract_days(totals: DataFrame, k: int = 10) -> DataFrame:
@@ -280,6 +354,26 @@ SELECT estimation_date, lane_id, equipment_id, count(*) AS contracts,
        quantile_cont(total_charge_usd, 0.75) AS p75, quantile_cont(total_charge_usd, 0.90) AS p90
 FROM vals GROUP BY ALL
 """
+LANE_DAY_MEDIANS_SQL = _VALUES + """
+SELECT estimation_date, lane_id, equipment_id, count(*) AS contracts, median(total_charge_usd) AS median_charge_usd
+FROM vals GROUP BY ALL
+"""
+COMPANY_MARKET_BENCHMARK_SQL = _VALUES + """,
+j AS (SELECT v.*, p.median_charge_usd AS market FROM vals v JOIN daily_lane_prices p
+      USING (estimation_date, lane_id, equipment_id)
+      WHERE p.dq_ok AND NOT isnan(p.median_charge_usd) AND NOT isnan(v.total_charge_usd)),
+m AS (SELECT company_id, lane_id, equipment_id, count(*) AS contract_days, avg(total_charge_usd) AS company_mean_usd,
+             avg(market) AS market_mean_usd FROM j GROUP BY ALL)
+SELECT *, company_mean_usd / nullif(market_mean_usd, 0) AS price_ratio FROM m
+"""
+COVERAGE_THRESHOLD_SWEEP_SQL = "WITH " + PRICING_RELATIONS_SQL + """,
+p AS (SELECT * FROM daily_lane_prices JOIN lane_coverage USING (estimation_date, lane_id, equipment_id))
+SELECT a.i::INTEGER AS min_companies, b.i::INTEGER AS min_suppliers, count(p.lane_id) AS trusted_prices,
+       count(DISTINCT p.lane_id) AS trusted_lanes
+FROM range(1, 11) a(i) CROSS JOIN range(1, 6) b(i)
+     LEFT JOIN p ON p.company_coverage >= a.i AND p.supplier_coverage >= b.i
+GROUP BY ALL
+"""
 WEEKLY_LANE_PRICES_SQL = _VALUES + """
 SELECT date_trunc('week', estimation_date)::DATE AS week_start, lane_id, equipment_id,
        avg(total_charge_usd) AS mean_usd, median(total_charge_usd) AS median_usd, count(*) AS contract_days,

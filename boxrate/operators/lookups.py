@@ -29,16 +29,9 @@ def busiest_lane(raw_datapoints: DataFrame) -> DataFrame:
     return pairs.orderBy(F.col("count").desc(), F.col("lane_id").asc()).limit(1).select("lane_id")
 
 
-def prices_for_lane(prices: DataFrame, lane: DataFrame | str, equipment_id: int = DEFAULT_EQUIPMENT) -> DataFrame:
-    """The daily series of one lane and container type, trusted or not.
-
-    ``lane`` is a lane id (exact text, leading zeros significant) or a one-row
-    DataFrame with a ``lane_id`` column such as ``busiest_lane``.
-    """
-    same_equipment = prices.where(F.col("equipment_id") == F.lit(equipment_id))
-    if isinstance(lane, str):
-        return same_equipment.where(F.col("lane_id") == F.lit(lane))
-    return same_equipment.join(F.broadcast(lane.select("lane_id").limit(1)), "lane_id").select(*LANE_PRICE_COLUMNS)
+def prices_for_lane(prices: DataFrame, lane_id: str | None, equipment_id: int = DEFAULT_EQUIPMENT) -> DataFrame:
+    """The daily series of one lane (exact text, leading zeros significant) and container type, trusted or not."""
+    return prices.where((F.col("equipment_id") == F.lit(equipment_id)) & (F.col("lane_id") == F.lit(lane_id)))
 
 
 def lane_regions(lane: DataFrame, stage_ports: DataFrame) -> DataFrame:

@@ -83,10 +83,14 @@ def cheapest_routes(edges: DataFrame) -> DataFrame:
     return best
 
 
-def cheapest_route_prices(trusted: DataFrame, day: dt.date = dt.date(2021, 3, 1), equipment_id: int = 2) -> DataFrame:
+ROUTE_DAY = dt.date(2021, 3, 1)
+ROUTE_EQUIPMENT = 2
+
+
+def cheapest_route_prices(trusted: DataFrame, day: dt.date = ROUTE_DAY, equipment_id: int = ROUTE_EQUIPMENT) -> DataFrame:
     """Cheapest chain of trusted lanes between every pair of ports on one day, with transshipment."""
     edges = (trusted.where((F.col("estimation_date") == F.lit(day)) & (F.col("equipment_id") == F.lit(equipment_id))
-                           & (F.col("median_charge_usd") > 0))
+                           & (F.col("median_charge_usd") > 0) & ~F.isnan("median_charge_usd"))
              .select(F.col("origin_port_id").alias("src"), F.col("destination_port_id").alias("dst"),
                      F.col("median_charge_usd").alias("weight")))
     routes = cheapest_routes(edges)

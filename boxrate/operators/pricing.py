@@ -21,7 +21,10 @@ by floating-point rounding.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import dataclasses
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxrate.functions.dates import clip_to_range, days_between
@@ -29,7 +32,7 @@ from boxrate.functions.lanes import lane_destination, lane_origin
 from boxrate.operators.inputs import StagedInputs
 from boxrate.operators.iterate import cut_lineage
 from boxrate.operators.joins import broadcast_bounded, broadcast_if_small
-from boxrate.operators.quantiles import DEFAULT_HOT_ROWS, percentile_cont, split_percentiles
+from boxrate.operators.quantiles import DEFAULT_HOT_ROWS, group_percentiles
 from boxrate.operators.staging import STAGED_RELATIONS_SQL, _expand_copies, charge_sums
 from boxrate.params import Params
 
@@ -116,24 +119,14 @@ def lane_day_stats(totals: DataFrame, hot_group_rows: int | None = None) -> Data
     distinct counts use sets (bounded by the number of companies and carriers)
     instead of two ``count_distinct`` that would expand every row.
 
-    With ``hot_group_rows`` set, lane-days with more values than that get
-    their median from the bucketed rank search (``quantiles.split_percentiles``)
-    so that no task holds a hot lane-day whole; ``None`` computes every median
-    in the single aggregation.
+    Lane-days with more than ``hot_group_rows`` values are ranked in slices (see
+    ``group_percentiles``).
     """
-    coverage = [F.size(F.collect_set("company_id")).cast("long").alias("company_coverage"),
-                F.size(F.collect_set("supplier_id")).cast("long").alias("supplier_coverage")]
-    if hot_group_rows is None:
-        return totals.groupBy(*LANE_DAY_KEY).agg(
-            F.avg("total_charge_usd").alias("avg_charge_usd"),
-            percentile_cont("total_charge_usd", 0.5).alias("median_charge_usd"), *coverage)
-    main = totals.groupBy(*LANE_DAY_KEY).agg(F.avg("total_charge_usd").alias("avg_charge_usd"),
-                                             F.count("total_charge_usd").alias("n"), *coverage)
-    values = contract_values(totals).select(*LANE_DAY_KEY, "total_charge_usd")
-    medians = split_percentiles(values, main.select(*LANE_DAY_KEY, "n"), LANE_DAY_KEY, "total_charge_usd",
-                                {"median_charge_usd": 0.5}, hot_group_rows)
-    return (main.join(medians, LANE_DAY_KEY, "left")
-            .select(*LANE_DAY_KEY, "avg_charge_usd", "median_charge_usd", "company_coverage", "supplier_coverage"))
+    others = [F.avg("total_charge_usd").alias("avg_charge_usd"),
+              F.size(F.collect_set("company_id")).cast("long").alias("company_coverage"),
+              F.size(F.collect_set("supplier_id")).cast("long").alias("supplier_coverage")]
+    return group_percentiles(totals, LANE_DAY_KEY, "total_charge_usd", {"median_charge_usd": 0.5}, others,
+                             hot_group_rows)
 
 
 def lane_coverage(totals: DataFrame) -> DataFrame:
@@ -180,23 +173,42 @@ def lane_prices_with_coverage(totals: DataFrame, stage_ports: DataFrame, params:
     return attach_ports(stats, stage_ports).select(*LANE_PRICE_COLUMNS, "company_coverage", "supplier_coverage")
 
 
-def lane_prices_from_totals(totals: DataFrame, stage_ports: DataFrame, params: Params) -> DataFrame:
-    """Daily lane prices from contract totals (see ``daily_lane_prices``)."""
-    return lane_prices_with_coverage(totals, stage_ports, params).select(*LANE_PRICE_COLUMNS)
-
-
 def contract_values(totals: DataFrame) -> DataFrame:
     """Contract-days whose total is a value (not null)."""
     return totals.where(F.col("total_charge_usd").isNotNull())
 
 
-def has_hot_lane(staged: StagedInputs, hot_group_rows: int) -> bool:
-    """Whether any lane and container type has more than ``hot_group_rows`` feed rows.
+def has_hot_group(staged: StagedInputs, hot_group_rows: int, days: int = 1, pooled: bool = False) -> bool:
+    """Whether a group of contract-days may have more than ``hot_group_rows`` values.
 
-    No lane-day can have more values than its lane has rows, so without such a
-    lane no group is large.
+    A group of one lane and container type over ``days`` days has at most that many
+    values for each of the lane's feed rows; a ``pooled`` group spans several lanes
+    and is bounded by all feed rows.
     """
-    return not staged.lane_rows.where(F.col("rows") > F.lit(hot_group_rows)).isEmpty()
+    rows = staged.lane_rows.agg(F.sum("rows").alias("rows")) if pooled else staged.lane_rows
+    return not rows.where(F.col("rows") * days > F.lit(hot_group_rows)).isEmpty()
+
+
+def totals_for_medians(staged: StagedInputs, params: Params, days: int = 1, pooled: bool = False,
+                       hot_group_rows: int | None = DEFAULT_HOT_ROWS) -> tuple[DataFrame, int | None]:
+    """Contract totals, and the size above which the medians of their groups need slices.
+
+    The size is ``None`` if no group can be that large (see ``has_hot_group``).
+    Otherwise the totals are stored once, as such medians read them repeatedly.
+    """
+    totals = daily_contract_totals(staged, params)
+    if hot_group_rows is None or not has_hot_group(staged, hot_group_rows, days, pooled):
+        return totals, None
+    return cut_lineage(totals), hot_group_rows
+
+
+def contracts_with(staged: StagedInputs, condition: Callable[[Column], Column]) -> StagedInputs:
+    """The inputs with only the contracts that have a staged row for which ``condition`` holds.
+
+    Such contracts keep all their rows, so their totals don't change; filter the
+    prices afterwards. The condition gets a row's ``lane_id``, ``equipment_id`` and so on as a struct.
+    """
+    return dataclasses.replace(staged, datapoints=staged.datapoints.where(F.exists("versions", condition)))
 
 
 def lane_prices_with_coverage_split(staged: StagedInputs, params: Params,
@@ -207,10 +219,8 @@ def lane_prices_with_coverage_split(staged: StagedInputs, params: Params,
     be large they are stored once, and ``lane_day_stats`` ranks the values of
     such groups in slices. Both ways give the same exact medians.
     """
-    totals = daily_contract_totals(staged, params)
-    if hot_group_rows is None or (staged.lane_rows is not None and not has_hot_lane(staged, hot_group_rows)):
-        return lane_prices_with_coverage(totals, staged.ports, params)
-    return lane_prices_with_coverage(cut_lineage(totals), staged.ports, params, hot_group_rows)
+    totals, hot_rows = totals_for_medians(staged, params, hot_group_rows=hot_group_rows)
+    return lane_prices_with_coverage(totals, staged.ports, params, hot_rows)
 
 
 def daily_lane_prices(staged: StagedInputs, params: Params, hot_group_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:

@@ -22,14 +22,20 @@ def percentile_cont(value: Column | str, q: float) -> Column:
     return F.percentile(col, F.lit(float(q)))
 
 
-def grouped_percentiles(df: DataFrame, keys: list[str], value: str, quantiles: dict[str, float],
-                        extra: list[Column] | None = None) -> DataFrame:
-    """One row per group of ``keys`` with each named exact percentile of ``value``.
+def group_percentiles(df: DataFrame, keys: list[str], value: str, quantiles: dict[str, float],
+                      others: list[Column], hot_rows: int | None = None) -> DataFrame:
+    """One row per group of ``keys`` (not null) with exact percentiles of ``value`` and the aggregates ``others``.
 
-    ``extra`` adds further aggregate columns computed in the same pass.
+    With ``hot_rows`` set, groups with more values than that are ranked in slices
+    (below), so no task holds such a group whole. ``df`` is then read several times
+    and should be stored. ``None`` computes everything in one aggregation.
     """
-    aggs = [percentile_cont(value, q).alias(name) for name, q in quantiles.items()]
-    return df.groupBy(*keys).agg(*aggs, *(extra or []))
+    if hot_rows is None:
+        return df.groupBy(*keys).agg(*others, *[percentile_cont(value, q).alias(name) for name, q in quantiles.items()])
+    main = df.groupBy(*keys).agg(*others, F.count(value).alias("_values"))
+    values = df.where(F.col(value).isNotNull()).select(*keys, value)
+    found = split_percentiles(values, main.select(*keys, F.col("_values").alias("n")), keys, value, quantiles, hot_rows)
+    return main.drop("_values").join(found, keys, "left")
 
 
 # ---------------------------------------------------------------------------

@@ -50,7 +50,3 @@ class Params:
 
     def with_range(self, start: dt.date | str, end: dt.date | str) -> "Params":
         return replace(self, start_date=_as_date(start), end_date=_as_date(end))
-
-    @property
-    def empty_range(self) -> bool:
-        return self.start_date > self.end_date

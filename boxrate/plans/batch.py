@@ -9,7 +9,10 @@ thresholds.
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boxrate.operators import (
     analytics,
@@ -24,6 +27,8 @@ from boxrate.operators import (
     staging,
 )
 from boxrate.operators.inputs import StagedInputs
+from boxrate.operators.iterate import cut_lineage
+from boxrate.operators.quantiles import DEFAULT_HOT_ROWS
 from boxrate.params import Params
 from boxrate.sources.tables import FeedTables
 
@@ -32,6 +37,10 @@ def staged_inputs(spark: SparkSession, folder: str) -> StagedInputs:
     return StagedInputs.from_raw(FeedTables.read(spark, folder))
 
 
+def _with_equipment(staged: StagedInputs, equipment_id: int) -> StagedInputs:
+    return pricing.contracts_with(staged, lambda row: row["equipment_id"] == F.lit(equipment_id))
+
+
 # --- staging ---------------------------------------------------------------
 
 def stage_datapoints(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,11 +97,17 @@ def trusted_daily_prices(spark: SparkSession, folder: str, params: Params = Para
 
 def prices_for_lane(spark: SparkSession, folder: str, lane_id: str | None = None,
                     equipment_id: int = lookups.DEFAULT_EQUIPMENT, params: Params = Params()) -> DataFrame:
-    """One lane's daily series; by default the lane with the most feed rows."""
+    """One lane's daily series; by default the lane with the most feed rows.
+
+    Only contracts with a row on that lane are priced.
+    """
     raw = FeedTables.read(spark, folder)
-    prices = pricing.daily_lane_prices(StagedInputs.from_raw(raw), params)
-    lane = lane_id if lane_id is not None else lookups.busiest_lane(raw.datapoints)
-    return lookups.prices_for_lane(prices, lane, equipment_id)
+    if lane_id is None:
+        busiest = lookups.busiest_lane(raw.datapoints).first()
+        lane_id = busiest and busiest.lane_id
+    staged = pricing.contracts_with(StagedInputs.from_raw(raw), lambda row: (
+        (row["lane_id"] == F.lit(lane_id)) & (row["equipment_id"] == F.lit(equipment_id))))
+    return lookups.prices_for_lane(pricing.daily_lane_prices(staged, params), lane_id, equipment_id)
 
 
 def prices_for_regions(spark: SparkSession, folder: str, origin_slug: str | None = None,
@@ -100,7 +115,7 @@ def prices_for_regions(spark: SparkSession, folder: str, origin_slug: str | None
                        params: Params = Params()) -> DataFrame:
     """Lane prices between two region slugs; by default the regions of the busiest lane's ports."""
     raw = FeedTables.read(spark, folder)
-    staged = StagedInputs.from_raw(raw)
+    staged = _with_equipment(StagedInputs.from_raw(raw), equipment_id)
     prices = pricing.daily_lane_prices(staged, params)
     if origin_slug is not None and destination_slug is not None:
         regions = (origin_slug, destination_slug)
@@ -118,9 +133,22 @@ def trusted_day_counts(spark: SparkSession, folder: str, params: Params = Params
 
 
 def untrusted_lane_reasons(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
-    staged = staged_inputs(spark, folder)
-    totals = pricing.daily_contract_totals(staged, params)
-    return lookups.untrusted_lane_reasons(pricing.lane_prices_with_coverage(totals, staged.ports, params), params)
+    return lookups.untrusted_lane_reasons(
+        pricing.lane_prices_with_coverage_split(staged_inputs(spark, folder), params), params)
+
+
+def coverage_threshold_sweep(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    return analytics.coverage_threshold_sweep(
+        pricing.lane_prices_with_coverage_split(staged_inputs(spark, folder), params))
+
+
+def published_price_changes(spark: SparkSession, folder: str, last_file: int = 30,
+                            params: Params = Params()) -> DataFrame:
+    """What the feed files after ``last_file`` add to or change in the lane prices."""
+    raw = FeedTables.read(spark, folder)
+    earlier = dataclasses.replace(raw, datapoints=raw.datapoints.where(F.col("file_no") <= last_file),
+                                  charges=raw.charges.where(F.col("file_no") <= last_file))
+    return analytics.price_changes(*(pricing.daily_lane_prices(StagedInputs.from_raw(r), params) for r in (earlier, raw)))
 
 
 # --- diagnostics -----------------------------------------------------------
@@ -195,15 +223,26 @@ def _totals(spark: SparkSession, folder: str, params: Params) -> DataFrame:
 
 
 def lane_price_percentiles(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
-    return analytics.lane_price_percentiles(_totals(spark, folder, params))
+    return analytics.lane_price_percentiles(*pricing.totals_for_medians(staged_inputs(spark, folder), params))
+
+
+def hot_lane_exact_medians(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    return analytics.lane_day_medians(*pricing.totals_for_medians(staged_inputs(spark, folder), params))
+
+
+def company_market_benchmark(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    staged = staged_inputs(spark, folder)
+    totals = cut_lineage(pricing.daily_contract_totals(staged, params))
+    prices = pricing.lane_prices_with_coverage(totals, staged.ports, params, DEFAULT_HOT_ROWS)
+    return analytics.company_market_benchmark(totals, lookups.trusted_daily_prices(prices))
 
 
 def weekly_lane_prices(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
-    return analytics.weekly_lane_prices(_totals(spark, folder, params))
+    return analytics.weekly_lane_prices(*pricing.totals_for_medians(staged_inputs(spark, folder), params, days=7))
 
 
 def monthly_lane_prices(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
-    return analytics.monthly_lane_prices(_totals(spark, folder, params))
+    return analytics.monthly_lane_prices(*pricing.totals_for_medians(staged_inputs(spark, folder), params, days=31))
 
 
 def lane_price_changes(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
@@ -223,17 +262,19 @@ def lane_price_index(spark: SparkSession, folder: str, params: Params = Params()
 
 
 def price_outlier_contracts(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
-    return analytics.price_outlier_contracts(_totals(spark, folder, params))
+    return analytics.price_outlier_contracts(cut_lineage(_totals(spark, folder, params)))
 
 
 def region_pair_daily_prices(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
     staged = staged_inputs(spark, folder)
-    return analytics.region_pair_daily_prices(pricing.daily_contract_totals(staged, params), staged.ports, params)
+    totals, hot_rows = pricing.totals_for_medians(staged, params, pooled=True)
+    return analytics.region_pair_daily_prices(totals, staged.ports, params, hot_rows)
 
 
 def port_outbound_prices(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
     staged = staged_inputs(spark, folder)
-    return analytics.port_outbound_prices(pricing.daily_contract_totals(staged, params), staged.ports)
+    totals, hot_rows = pricing.totals_for_medians(staged, params, pooled=True)
+    return analytics.port_outbound_prices(totals, staged.ports, hot_rows)
 
 
 def top_lanes_by_contract_days(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
@@ -283,8 +324,8 @@ def region_ancestry(spark: SparkSession, folder: str) -> DataFrame:
 
 def region_rollup_prices(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
     staged = staged_inputs(spark, folder)
-    return regions.region_rollup_prices(pricing.daily_contract_totals(staged, params), staged.ports,
-                                        staged.regions, params)
+    totals, hot_rows = pricing.totals_for_medians(staged, params, pooled=True)
+    return regions.region_rollup_prices(totals, staged.ports, staged.regions, params, hot_rows)
 
 
 def port_network_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -293,7 +334,11 @@ def port_network_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cheapest_route_prices(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
-    return networks.cheapest_route_prices(trusted_daily_prices(spark, folder, params))
+    """Cheapest chains of lanes on one day of the range; only that day and container type are priced."""
+    one_day = dataclasses.replace(params, start_date=max(params.start_date, networks.ROUTE_DAY),
+                                  end_date=min(params.end_date, networks.ROUTE_DAY))
+    staged = _with_equipment(staged_inputs(spark, folder), networks.ROUTE_EQUIPMENT)
+    return networks.cheapest_route_prices(lookups.trusted_daily_prices(pricing.daily_lane_prices(staged, one_day)))
 
 
 # --- approximate answers and samples ---------------------------------------
@@ -323,11 +368,11 @@ def forecast_lane_prices(spark: SparkSession, folder: str, params: Params = Para
 
 def impute_missing_lane_days(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
     staged = staged_inputs(spark, folder)
-    totals = pricing.daily_contract_totals(staged, params)
-    trusted = lookups.trusted_daily_prices(pricing.lane_prices_from_totals(totals, staged.ports, params))
-    pairs = analytics.region_pair_daily_prices(totals, staged.ports, params)
-    return forecasting.impute_missing_lane_days(trusted, pairs, staged.ports, params)
+    totals = cut_lineage(pricing.daily_contract_totals(staged, params))
+    prices = cut_lineage(pricing.lane_prices_with_coverage(totals, staged.ports, params, DEFAULT_HOT_ROWS))
+    pairs = analytics.region_pair_daily_prices(totals, staged.ports, params, DEFAULT_HOT_ROWS)
+    return forecasting.impute_missing_lane_days(prices, pairs, params)
 
 
 def contract_price_anomaly_scores(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
-    return forecasting.contract_price_anomaly_scores(_totals(spark, folder, params))
+    return forecasting.contract_price_anomaly_scores(cut_lineage(_totals(spark, folder, params)))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from boxrate.operators import pricing
+from boxrate.operators import analytics, pricing, regions
 from boxrate.operators.quantiles import percentile_cont, split_percentiles
 from boxrate.params import Params
 from boxrate.plans import batch
@@ -28,7 +29,32 @@ def test_split_percentiles_exact_with_duplicates(spark):
 
 def test_hot_lanes_priced_like_ordinary_lanes(spark, sf_small):
     staged = batch.staged_inputs(spark, sf_small)
-    assert pricing.has_hot_lane(staged, 20)
+    assert pricing.has_hot_group(staged, 20) and not pricing.has_hot_group(staged, 10**6, pooled=True)
     forced = pricing.daily_lane_prices(staged, Params(), hot_group_rows=20)
     single = pricing.daily_lane_prices(staged, Params(), hot_group_rows=None)
     assert_same_rows(collect_rows(forced), collect_rows(single))
+
+
+@pytest.fixture(scope="module")
+def priced(spark, sf_small):
+    staged = batch.staged_inputs(spark, sf_small)
+    return staged, pricing.daily_contract_totals(staged, Params()).cache()
+
+
+JOBS = {
+    "percentiles": lambda s, t, n: analytics.lane_price_percentiles(t, n),
+    "lane-days": lambda s, t, n: analytics.lane_day_medians(t, n),
+    "weeks": lambda s, t, n: analytics.weekly_lane_prices(t, n),
+    "months": lambda s, t, n: analytics.monthly_lane_prices(t, n),
+    "outliers": lambda s, t, n: analytics.price_outlier_contracts(t, hot_rows=n),
+    "region pairs": lambda s, t, n: analytics.region_pair_daily_prices(t, s.ports, Params(), n),
+    "ports": lambda s, t, n: analytics.port_outbound_prices(t, s.ports, n),
+    "roll-up": lambda s, t, n: regions.region_rollup_prices(t, s.ports, s.regions, Params(), n),
+}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_dominant_groups_get_the_same_percentiles(priced, name):
+    sliced, whole = (JOBS[name](*priced, bound) for bound in (10, None))
+    assert sliced.columns == whole.columns
+    assert_same_rows(collect_rows(sliced), collect_rows(whole))

@@ -34,6 +34,9 @@ CASES = [
     (batch.lost_late_charges, diagnostics.LOST_LATE_CHARGES_SQL),
     (batch.duplicate_charge_lines, diagnostics.DUPLICATE_CHARGE_LINES_SQL),
     (batch.lane_price_percentiles, analytics.LANE_PRICE_PERCENTILES_SQL),
+    (batch.hot_lane_exact_medians, analytics.LANE_DAY_MEDIANS_SQL),
+    (batch.company_market_benchmark, analytics.COMPANY_MARKET_BENCHMARK_SQL),
+    (batch.coverage_threshold_sweep, analytics.COVERAGE_THRESHOLD_SWEEP_SQL),
     (batch.weekly_lane_prices, analytics.WEEKLY_LANE_PRICES_SQL),
     (batch.monthly_lane_prices, analytics.MONTHLY_LANE_PRICES_SQL),
     (batch.lane_price_changes, analytics.LANE_PRICE_CHANGES_SQL),
