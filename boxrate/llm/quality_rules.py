@@ -24,10 +24,14 @@ REPEAT_WORDS = 8
 BUCKET_RATIO = 1.02
 #: Documents that a sketch must have seen to set limits by itself.
 LEAST_DOCUMENTS = 500
-#: A document may exceed the 90th percentile by this many times its distance from the median, and by the slack of the measure.
+#: A document may exceed the upper quartile by this many times its distance from the median, and by the slack of the
+#: measure. Neither quantile moves far while fewer than a quarter of the documents are bad.
 REACH = 6.0
-#: Measures, and the slack of each in its own unit: characters a word, symbols and repeated lines in a thousand.
-SLACK = {"word_length": 4.0, "symbols": 50.0, "repeated_lines": 500.0}
+#: Measures, and the slack of each in its own unit: characters a word, symbols and repeated lines for a thousand others.
+SLACK = {"word_length": 2.0, "symbols": 20.0, "repeated_lines": 100.0}
+#: Symbols and repeated lines that don't count: so few say nothing about a short text.
+FREE_SYMBOLS = 3
+FREE_LINES = 1
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -70,11 +74,18 @@ def _verdict() -> Column:
 
 
 def _values(counts: Column) -> dict[str, Column]:
-    """The measures that have adaptive limits, from the counts of a document."""
+    """The measures that have adaptive limits, from the counts of a document; null for empty texts.
+
+    Symbols and repeated lines are set against the others, not against all: a share
+    ends at 1, and a limit beyond that would reject nothing.
+    """
+    def ratio(part: Column, whole: Column, free: int) -> Column:
+        return F.when(whole > 0, 1000 * F.greatest(part - free, F.lit(0)) / F.greatest(whole - part, F.lit(1)))
+
     return {
         "word_length": F.try_divide(counts["word_chars"], counts["n_words"]),
-        "symbols": F.try_divide(1000 * counts["n_symbols"], counts["word_chars"]),
-        "repeated_lines": F.try_divide(1000 * counts["n_dup_lines"], counts["n_lines"]),
+        "symbols": ratio(counts["n_symbols"], counts["word_chars"], FREE_SYMBOLS),
+        "repeated_lines": ratio(counts["n_dup_lines"], counts["n_lines"], FREE_LINES),
     }
 
 
@@ -103,7 +114,7 @@ def _sketch_limits(sketches: DataFrame, keys: list[str]) -> DataFrame:
     group = Window.partitionBy(*keys, "measure")
     merged = merged.withColumn("upto", F.sum("n").over(group.orderBy("bucket"))).withColumn("total", F.sum("n").over(group))
     value = lambda share: F.pow(F.lit(BUCKET_RATIO), F.min(F.when(F.col("upto") >= share * F.col("total"), F.col("bucket"))))
-    found = merged.groupBy(*keys, "measure").agg(value(0.5).alias("middle"), value(0.9).alias("high"), F.max("total").alias("total"))
+    found = merged.groupBy(*keys, "measure").agg(value(0.5).alias("middle"), value(0.75).alias("high"), F.max("total").alias("total"))
     slack = F.lit(0.0)
     for name, most in SLACK.items():
         slack = F.when(F.col("measure") == name, F.lit(most)).otherwise(slack)

@@ -51,3 +51,18 @@ def test_limits_follow_the_source(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     gone = {i for i, *_ in rows} - {r["doc_id"] for r in quality_rules.good_documents(frame).collect()}
     assert gone == {2000, 2003}
+
+
+def test_many_bad_documents_do_not_raise_the_limits(spark):
+    """Made-up prose: a fifth of two sources is spoilt, and a third source is clean but for two documents."""
+    rng = random.Random(3)
+    word = lambda: "word" + str(rng.randrange(10**6))
+    lines = lambda n, again: "\n".join([" ".join(word() for _ in range(5)) for _ in range(n)] + ["more"] * again)
+    symbols = lambda: " ".join(word() + "###" for _ in range(40))
+    rows = [(i, lines(10, 2 * (i % 8 == 0)), "en", f"mixed{i % 2}") for i in range(1600)]
+    rows += [(i, lines(10, 11) if i % 2 else symbols(), "en", f"mixed{i % 2}") for i in range(1600, 2000)]
+    rows += [(i, lines(10, 0), "en", "clean") for i in range(2000, 2600)]
+    rows += [(3000, lines(10, 11), "en", "clean"), (3001, symbols(), "en", "clean"), (3002, lines(4, 2) + " R&D 5% $3", "en", "clean")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    gone = {r["doc_id"] for r in quality_rules.quality_report(frame).where("not kept and not base_failed").collect()}
+    assert gone == {*range(1600, 2000), 3000, 3001}
