@@ -5,8 +5,9 @@ others have no fixed cutoffs: quantile sketches of some measures are gathered pe
 language and source, and a document is rejected where it lies far beyond what is
 usual there. A sketch counts values in buckets that grow by a fixed ratio, so
 sketches merge by adding counts, give the same limits in any order of rows, and
-hold a bounded number of buckets. Small groups use the merged sketch of their
-language, or of the whole corpus.
+hold a bounded number of buckets. Each source also counts some documents like those
+of its language, and each language some like those of the whole corpus. They decide
+in tiny groups and fade as a group grows.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ REPEAT_WORDS = 8
 
 #: Ratio of neighbouring buckets: quantiles are right to 2 percent.
 BUCKET_RATIO = 1.02
-#: Documents that a sketch must have seen to set limits by itself.
-LEAST_DOCUMENTS = 500
+#: Documents that a group borrows from the one above it: so many evenly spaced quantiles, each counted so many times.
+BORROWED, TIMES = 20, 5
 #: A document may exceed the upper quartile by this many times its distance from the median, and by the slack of the
 #: measure. Neither quantile moves far while fewer than a quarter of the documents are bad.
 REACH = 6.0
@@ -96,30 +97,32 @@ def _limits(rows: DataFrame) -> DataFrame:
     sketches = (rows.select("lang", "source", F.inline(values)).where("value is not null")
                 .groupBy("lang", "source", "measure", bucket.alias("bucket")).agg(F.count("*").alias("n")))
     sketches = stored(sketches, "sketches")
-    limits = sketches.select("lang", "source", "measure").distinct()
-    for level, keys in enumerate((["lang", "source"], ["lang"], [])):
-        found = _sketch_limits(sketches, keys).select(*(F.col(k).alias(f"_{k}") for k in keys), F.col("measure").alias("_measure"), F.col("limit").alias(f"limit_{level}"))
-        same = F.col("measure") == F.col("_measure")
-        for k in keys:
-            same &= F.col(k).eqNullSafe(F.col(f"_{k}"))
-        limits = limits.join(found, same, "left").drop("_measure", *(f"_{k}" for k in keys))
-    limit = F.coalesce("limit_0", "limit_1", "limit_2")
-    return limits.groupBy(F.col("lang").alias("_lang"), F.col("source").alias("_source")).agg(
-        *(F.max(F.when(F.col("measure") == name, limit)).alias(f"_most_{name}") for name in SLACK))
-
-
-def _sketch_limits(sketches: DataFrame, keys: list[str]) -> DataFrame:
-    """The limit of each measure from the merged sketches of ``keys``; without keys, whatever their size."""
+    spaced = [(i + 0.5) / BORROWED for i in range(BORROWED)]
+    corpus = _quantiles(sketches, [], spaced)
+    languages = _quantiles(_with_borrowed(sketches, ["lang"], corpus), ["lang"], spaced)
+    found = _quantiles(_with_borrowed(sketches, ["lang", "source"], languages), ["lang", "source"], [0.5, 0.75])
+    middle, high = (F.pow(F.lit(BUCKET_RATIO), F.col("quantiles")[i]) for i in range(2))
+    return found.groupBy(F.col("lang").alias("_lang"), F.col("source").alias("_source")).agg(
+        *(F.max(F.when(F.col("measure") == name, high + REACH * (high - middle) + slack)).alias(f"_most_{name}") for name, slack in SLACK.items()))
+
+
+def _with_borrowed(sketches: DataFrame, keys: list[str], above: DataFrame) -> DataFrame:
+    """``sketches`` and, for each group of ``keys``, the documents that it borrows from the group ``above`` it."""
+    columns = [*keys, "measure", "bucket", "n"]
+    same = F.col("measure") == F.col("_measure")
+    for k in keys[:-1]:
+        same &= F.col(k).eqNullSafe(F.col(f"_{k}"))
+    above = above.select(*(F.col(k).alias(f"_{k}") for k in (*keys[:-1], "measure")), "quantiles")
+    borrowed = sketches.select(*keys, "measure").distinct().join(above, same).select(*keys, "measure", F.explode("quantiles").alias("bucket"), F.lit(TIMES).cast("long").alias("n"))
+    return sketches.select(columns).union(borrowed.select(columns))
+
+
+def _quantiles(sketches: DataFrame, keys: list[str], shares: list[float]) -> DataFrame:
+    """``quantiles`` of each measure, as buckets, from the merged sketches of ``keys``."""
     merged = sketches.groupBy(*keys, "measure", "bucket").agg(F.sum("n").alias("n"))
     group = Window.partitionBy(*keys, "measure")
     merged = merged.withColumn("upto", F.sum("n").over(group.orderBy("bucket"))).withColumn("total", F.sum("n").over(group))
-    value = lambda share: F.pow(F.lit(BUCKET_RATIO), F.min(F.when(F.col("upto") >= share * F.col("total"), F.col("bucket"))))
-    found = merged.groupBy(*keys, "measure").agg(value(0.5).alias("middle"), value(0.75).alias("high"), F.max("total").alias("total"))
-    slack = F.lit(0.0)
-    for name, most in SLACK.items():
-        slack = F.when(F.col("measure") == name, F.lit(most)).otherwise(slack)
-    found = found.withColumn("limit", F.col("high") + REACH * (F.col("high") - F.col("middle")) + slack)
-    return found.where(F.col("total") >= LEAST_DOCUMENTS) if keys else found
+    return merged.groupBy(*keys, "measure").agg(F.array(*(F.min(F.when(F.col("upto") >= share * F.col("total"), F.col("bucket"))) for share in shares)).alias("quantiles"))
 
 
 def _measures(repeats: bool = False) -> Column:

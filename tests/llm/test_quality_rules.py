@@ -66,3 +66,15 @@ def test_many_bad_documents_do_not_raise_the_limits(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     gone = {r["doc_id"] for r in quality_rules.quality_report(frame).where("not kept and not base_failed").collect()}
     assert gone == {*range(1600, 2000), 3000, 3001}
+
+
+def test_small_sources_keep_their_own_style(spark):
+    """Made-up tables in small sources of a language of prose, and a single table among short prose."""
+    rng = random.Random(4)
+    text = lambda mark: " ".join(mark + str(rng.randrange(10**6)) for _ in range(30))
+    sizes = {"large": 501, "middle": 499, "small": 200}
+    rows = [(text("word"), "en", "books") for _ in range(6000)] + [(text("|"), "en", source) for source, n in sizes.items() for _ in range(n)]
+    rows += [(text("word"), "en", "notes") for _ in range(10)] + [(text("|"), "en", "notes")]
+    frame = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    kept = {r["doc_id"] for r in quality_rules.good_documents(frame).collect()}
+    assert kept == set(range(len(rows) - 1))
