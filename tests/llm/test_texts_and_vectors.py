@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import sentencepiece
 from boxrate.llm import embedding_neighbors, license_scan, piece_encoding, source_mix
+from pyspark.sql import functions as F
 
 
 def test_pieces_equal_the_library_and_round_trip(spark):
@@ -60,6 +61,17 @@ def test_mix_takes_a_prefix_of_whole_epochs(spark):
     assert source_mix.mixed_sources(frame.limit(0), ["source"], {}, 0.9, 3, 1).collect() == []
 
 
+def test_long_documents_do_not_end_a_mix(spark):
+    """Leaves with documents longer than their budgets, or than what is left of them."""
+    sizes = {"over": [5000] + [10] * 200, "late": [900, 800] + [10] * 200, "many": [3000] * 3 + [10] * 4000, "single": [150]}
+    docs = [(1000 * k + i if k < 3 else 9999, n, leaf) for k, (leaf, own) in enumerate(sizes.items()) for i, n in enumerate(own)]
+    frame = spark.createDataFrame(docs, "doc_id long, n long, leaf string").withColumn("text", F.lit(None).cast("string"))
+    for seed in range(3):
+        mixed = source_mix.mixed_sources(frame, ["leaf"], {"leaf": {"single": 0.1}}, 3100 / sum(n for _, n, _ in docs), 1, seed, F.col("n"))
+        taken = {r["leaf"]: r["n"] for r in mixed.groupBy("leaf").agg(F.sum(F.col("n_tokens") * F.col("copies")).alias("n")).collect()}
+        assert all(990 <= taken[leaf] <= 1010 for leaf in ("over", "late", "many")) and taken["single"] == 150
+
+
 def test_near_vectors_against_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(60, 48))
