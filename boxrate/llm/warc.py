@@ -51,7 +51,9 @@ def write_archive(pages: DataFrame, folder: str, date: str, least_revisit_bytes:
 
 def read_archive(index: DataFrame, payloads: bool = False) -> DataFrame:
     """All records of the bundles that ``index`` names, with ``payload`` on request (null for revisits)."""
-    return index.select("bundle").distinct().mapInArrow(_reader(payloads), RECORD + ", payload binary" * payloads)
+    bundles = stored(index.select("bundle").distinct(), "bundles")
+    # A given number of partitions stays as it is; the names are small, the bundles are not.
+    return bundles.repartitionByRange(max(1, bundles.count()), "bundle").mapInArrow(_reader(payloads), RECORD + ", payload binary" * payloads)
 
 
 def read_records(index: DataFrame, page_ids: DataFrame) -> DataFrame:

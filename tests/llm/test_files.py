@@ -13,6 +13,7 @@ import zstandard
 from boxrate.llm import token_records, warc
 from boxrate.llm.files import open_file
 from boxrate.llm.scratch import shared_folder
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Made-up pages, some with equal payloads, and one whose address could break a header.
@@ -35,6 +36,13 @@ def test_archive_round_trip(spark):
     assert {(r["page_id"], bytes(r["payload"])) for r in picked} == {(7, PAGES[4][2].encode()), (11, PAGES[7][2].encode())}
 
 
+def test_each_bundle_is_read_in_a_task_of_its_own(spark):
+    pages = spark.range(40).selectExpr("id page_id", "'u' url", "string(id) html").repartition(5)
+    index = warc.write_archive(pages, shared_folder(spark, "archive"), "2024-01-01T00:00:00Z")
+    tasks = warc.read_archive(index).select(F.spark_partition_id()).distinct().count()
+    assert tasks == index.select("bundle").distinct().count() > 1
+
+
 def test_bundles_are_plain_zstandard_and_large_payloads_may_stay_whole(spark):
     pages = spark.createDataFrame(PAGES, "page_id long, url string, html string, digest int").coalesce(1)
     index = warc.write_archive(pages, shared_folder(spark, "archive"), "2024-01-01T00:00:00Z", least_revisit_bytes=100)
