@@ -35,14 +35,16 @@ CUTS = (rf"{MARK}*[{LATIN}]+|{MARK}*[^{LATIN}{MARK}]+|{MARK}+", rf"{MARK}*[^{MAR
 MOST_BORDERS = 1_000_000
 
 
-def encoded(docs: DataFrame, model: str) -> DataFrame:
+def encoded(docs: DataFrame, model: str, check: bool = False) -> DataFrame:
     """``doc_id``, ``ids``, ``n_ids`` for every row of ``docs`` (``doc_id``, ``text``; others are ignored).
 
     ``model`` is a model file that all executors can read. A null text has null ids,
-    an empty one none. Repeated rows and null ids are encoded like any others.
+    an empty one none. Repeated rows and null ids are encoded like any others. With
+    ``check``, the ids are decoded as well, and ``restored`` says whether that gives the
+    text again (null for a null text).
     """
     bound_batches(docs.sparkSession)
-    return docs.select("doc_id", "text").mapInArrow(_mapped(model, lambda m, texts: m.encode(texts), "text", "ids", pa.list_(pa.int32()), True), "doc_id long, ids array<int>, n_ids int")
+    return docs.select("doc_id", "text").mapInArrow(_mapped(model, lambda m, texts: m.encode(texts), "text", "ids", pa.list_(pa.int32()), True, check), "doc_id long, ids array<int>, n_ids int" + ", restored boolean" * check)
 
 
 def decoded(rows: DataFrame, model: str) -> DataFrame:
@@ -50,7 +52,7 @@ def decoded(rows: DataFrame, model: str) -> DataFrame:
     return rows.select("doc_id", "ids").mapInArrow(_mapped(model, lambda m, ids: [m.decode(i) for i in ids], "ids", "text", pa.string(), False), "doc_id long, text string")
 
 
-def _mapped(path: str, use, source: str, target: str, kind: pa.DataType, count: bool):
+def _mapped(path: str, use, source: str, target: str, kind: pa.DataType, count: bool, check: bool = False):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(path)
         for batch in words.slices(batches, source) if source == "text" else batches:
@@ -60,6 +62,8 @@ def _mapped(path: str, use, source: str, target: str, kind: pa.DataType, count:
             columns = {"doc_id": batch["doc_id"], target: pa.array(out, kind)}
             if count:
                 columns["n_ids"] = pa.array([None if x is None else len(x) for x in out], pa.int32())
+            if check:
+                columns["restored"] = pa.array([None if x is None else model.decode(x.tolist()) == text for x, text in zip(out, given)], pa.bool_())
             yield pa.RecordBatch.from_pydict(columns)
 
     return run
@@ -82,7 +86,8 @@ class Pieces:
         self.byte_ids = {b[0]: i for i, b in self.bytes.items()}
         self.known = {self.names[i]: i for i in range(count) if i not in special and i not in self.bytes}
         self.score = {piece: model.get_score(i) for piece, i in self.known.items()}
-        self.special, self.unknown = special, model.unk_id()
+        self.unknown = model.unk_id()
+        self.spelled = [self.bytes[i] if i in self.bytes else b"" if i in special else self.names[i].encode() for i in range(count)]
         self.longest: dict[str, int] = {}
         for piece in self.known:
             self.longest[piece[-1]] = max(len(piece), self.longest.get(piece[-1], 1))
@@ -95,7 +100,7 @@ class Pieces:
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids, without the space that encoding puts first."""
-        text = b"".join(self.bytes[i] if i in self.bytes else b"" if i in self.special else self.names[i].encode() for i in ids)
+        text = b"".join(map(self.spelled.__getitem__, ids))
         return text.decode(errors="replace").replace(MARK, " ").removeprefix(" ")
 
     def _walk(self, units: list[str]) -> Iterator[list[int]]:

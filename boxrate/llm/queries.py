@@ -33,8 +33,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """SentencePiece ids of every document."""
-    return piece_encoding.encoded(spark.read.parquet(f"{folder}/documents.parquet"), f"{os.environ['TOKENIZER_DIR']}/{PIECE_MODEL}")
+    """SentencePiece ids of every document, and whether decoding them gives its text again."""
+    return piece_encoding.encoded(spark.read.parquet(f"{folder}/documents.parquet"), f"{os.environ['TOKENIZER_DIR']}/{PIECE_MODEL}", check=True)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,8 @@ def test_pieces_equal_the_library_and_round_trip(spark):
     assert {r["doc_id"]: r["ids"] for r in encoded.collect()} == {i: None if t is None else library.encode(t) for i, t in enumerate(texts)}
     assert {r["doc_id"]: r["text"] for r in piece_encoding.decoded(encoded, model).collect()} == dict(enumerate(texts))
     assert piece_encoding.encoded(docs.limit(0), model).collect() == []
+    checked = piece_encoding.encoded(docs, model, check=True).collect()
+    assert {r["doc_id"]: r["restored"] for r in checked} == {i: None if t is None else True for i, t in enumerate(texts)}
 
 
 def test_licenses_with_errors(spark):
