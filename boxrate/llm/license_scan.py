@@ -101,12 +101,23 @@ def notices(text: str) -> Iterator[tuple[str, int, int, int, str]]:
             else:
                 own.append([start, start + len(notice) + 2 * errors])
     for notice, own in areas.items():
-        label, _, pattern = patterns[notice]
+        label, errors, pattern = patterns[notice]
         for start, end in own:
-            for match in pattern.finditer(text, max(0, start), max(0, end)):
+            for match in _matches(pattern, text, max(0, start), max(0, end), len(notice) - errors):
                 yield label, match.start(), match.end(), sum(match.fuzzy_counts), match[0]
 
 
+def _matches(pattern: regex.Pattern, text: str, start: int, end: int, least: int) -> list[regex.Match]:
+    """The best match between two places, and those before and after it; none is shorter than ``least``."""
+    found, areas = [], [(start, end)]
+    while areas:
+        start, end = areas.pop()
+        if end - start >= least and (match := pattern.search(text, start, end)):
+            found.append(match)
+            areas += (start, match.start()), (match.end(), end)
+    return sorted(found, key=lambda match: match.start())
+
+
 def _phrases(text: bytes) -> list[tuple[int, str]]:
     """Word and label of each place of an exact phrase."""
     found = []

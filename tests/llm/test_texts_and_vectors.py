@@ -40,6 +40,12 @@ def test_licenses_with_errors(spark):
     assert span["found"] == "licensd under the apache licence version 2 0" and span["errors"] == 2 and span["start"] == 5
 
 
+def test_a_better_notice_does_not_hide_the_one_before():
+    """A made-up misspelt notice right before a correct one."""
+    found = list(license_scan.notices(" relesed under the mit license released under the mit license "))
+    assert [(label, errors) for label, _, _, errors, _ in found] == [("mit-notice", 1), ("mit-notice", 0)]
+
+
 def test_budgets_go_to_siblings_before_other_branches(spark):
     leaves = spark.createDataFrame([("a", "x", 100), ("a", "y", 1000), ("b", "x", 1000), ("b", None, 10)], "top string, leaf string, available long")
     budgets = source_mix.leaf_budgets(leaves, ["top", "leaf"], {"top": {"a": 3.0}}, 800 / 2110, 1)
