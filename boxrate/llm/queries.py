@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxrate.llm import embedding_neighbors, license_scan, ngram_join, piece_encoding, quality_rules, repeats, sharding, source_mix, token_records, warc
-from boxrate.llm.scratch import shared_folder
+from boxrate.llm import centroids, embedding_neighbors, license_scan, main_text, manifest, ngram_join, page_layouts, piece_encoding, quality_rules, repeats, sharding, source_mix, token_records, warc
+from boxrate.llm.scratch import shared_folder, stored
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -20,6 +20,12 @@ SHARDS = 16
 SEED = 2024
 ARCHIVE_DATE = "2024-01-01T00:00:00Z"
 
+#: Labelled pages that the extraction of main texts is trained on.
+TRAINING_PAGES = 600
+
+#: One document in so many is altered to try the proofs of the manifest.
+ALTERED_ONE_IN = 5
+
 #: Shares that differ from an equal split, by level of the source tree.
 MIX_WEIGHTS = {"domain": {"reference": 2.0}, "lang": {"en": 6.0, "de": 2.0}}
 #: Share of all tokens that the mix takes, so that the weights can take effect.
@@ -84,3 +90,31 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of near-duplicate embeddings with equal labels."""
     return embedding_neighbors.near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Proof of every document in the manifest of its source and of the corpus, tried on texts of which some were altered.
+
+    The texts of about a fifth of the documents are put in lower case before the trial,
+    so those with capital letters must fail.
+    """
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    columns = ("doc_id", "source", "lang", "n_chars", "text")
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    altered = F.crc32(F.col("doc_id").cast("string")) % ALTERED_ONE_IN == 0
+    leaf = manifest.row_digest(*columns)
+    tried = F.when(altered, manifest.row_digest(*columns[:-1], F.translate("text", letters, letters.lower()))).otherwise(leaf)
+    leaves = stored(docs.select("doc_id", "source", leaf.alias("leaf"), tried.alias("tried")), "leaves")
+    proofs = manifest.with_proofs(leaves, "source", "doc_id", "leaf").withColumn("folded_root", manifest.folded(F.col("tried"), F.col("witness")))
+    return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.witness_text(F.col("witness")), 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, and how tight the clusters are."""
+    return centroids.clustered(spark.read.parquet(f"{folder}/embeddings.parquet"), dimensions=64, clusters=8, rounds=10, seed=3)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    model = main_text.trained_model(spark, page_layouts.labelled_pages(TRAINING_PAGES, SEED), SEED)
+    return main_text.main_texts(spark.read.parquet(f"{folder}/pages.parquet"), model)
