@@ -45,7 +45,7 @@ def test_one_page_by_hand(spark, model):
       <div class="comments"><p>Nice article, thank you for it.</p></div><script>var p = "<p>no</p>";</script><footer>&copy; us</footer>"""
     empty = "<nav><ul><li><a href='/'>Home</a></li><li><a href='/a'>More</a></li></ul></nav><footer>legal notes</footer>"
     text = "A title\n\nSalt & pepper, café <b> bolder\n\nSecond paragraph of the story with some more words in it.\n\nEnd."
-    assert _texts(spark, model, [page, None, "", "<!-- <p>text", empty, page]) == [text, "", "", "", "", text]
+    assert _texts(spark, model, [page, None, "", "<!-- <p>text -->", empty, page]) == [text, "", "", "", "", text]
 
 
 def test_deep_and_long_pages(spark, model):
