@@ -1,9 +1,9 @@
-"""Warehouse runs: staging increments, publishing prices with the run audit, refresh, backfill, upsert.
+"""Warehouse runs: staging increments, publishing prices with the run audit, refresh, backfill, upsert, withdrawal.
 
 A refresh is the scheduled job: load at most the next file of each feed, stage
-the new rows, rebuild the published price table and record the audit. Every
-write is keyed so that re-running a step after a crash rewrites the same
-partition instead of adding to it.
+the new rows, rebuild the published price table and record the audit. A run that
+stops in between is finished by calling it again with the same run date: staged
+files are written again in place, and published tables change all at once.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from boxrate.operators.inputs import StagedInputs
 from boxrate.operators.iterate import cut_lineage
 from boxrate.params import Params
 from boxrate.sources import feeds
+from boxrate.sources.snapshots import SnapshotTable
 from boxrate.sources.warehouse import LEDGER, QUARANTINE, RAW, RAW_TABLES, STAGE, Warehouse
 
 
@@ -60,13 +61,14 @@ def stage_feed_files(wh: Warehouse, feed: str, first_file: int, last_file: int |
     """Stage loaded feed files ``first_file``..``last_file`` in one job; return rows staged per file.
 
     Each file's rows go into the staged table's partition for that file, so
-    staging a file again replaces rather than adds. Returns
-    ``(file_id, rows_staged)``.
+    staging a file again replaces rather than adds. Contracts of withdrawn
+    companies are left out. Returns ``(file_id, rows_staged)``.
     """
-    last_file = first_file if last_file is None else last_file
-    rows = (wh.read(RAW, feed).where(F.col("file_id").between(first_file, last_file))
-            .join(F.broadcast(wh.recorded_files(feed)), "file_id", "left_semi")
-            .withColumnRenamed("file_id", "file_no"))
+    # A feed's files are recorded without gaps, so files up to the last one are whole.
+    last_file = min(first_file if last_file is None else last_file, wh.last_file(feed))
+    rows = wh.read(RAW, feed).where(F.col("file_id").between(first_file, last_file)).withColumnRenamed("file_id", "file_no")
+    if feed == "datapoints":
+        rows = rows.join(wh.withdrawn(), "company_id", "left_anti")
     out = new_staged_rows(feed, rows, wh.staged(feed, before_file=first_file))
     if require_unique_ids and feed == "datapoints":
         dupes = out.groupBy("datapoint_id").count().where(F.col("count") > 1)
@@ -104,28 +106,34 @@ def warehouse_inputs(wh: Warehouse) -> StagedInputs:
         staging.stage_regions(wh.read(RAW, "regions")))
 
 
+def store_before_counts(wh: Warehouse, run_ts: dt.datetime, first_run: bool | None = None) -> None:
+    """Put the trusted counts of the prices that this run replaces into the audit, unless it is the first run.
+
+    Snapshots know their run, so a repeated run finds the prices and the audit from
+    before it, even if it had already published. ``first_run`` defaults to whether no
+    other run has published prices.
+    """
+    _, old_prices = wh.price_table.states(run_ts)
+    _, old_audit = wh.audit_table.states(run_ts)
+    audit = wh.audit_table.read(old_audit)
+    if not (old_prices.number == 0 if first_run is None else first_run):
+        audit = audit.unionByName(audit_ops.before_rows(wh.price_table.read(old_prices), run_ts))
+    wh.audit_table.replace(audit, run_ts)
+
+
 def publish_prices(wh: Warehouse, new_prices: DataFrame, run_ts: dt.datetime, first_run: bool | None = None) -> None:
     """Replace the published price table and record the run in the audit.
 
-    The previous result's counts are written into a new audit version *before*
-    the table is replaced; the completed audit is written as the next version.
-    ``first_run`` defaults to whether the published table is empty.
+    Calling it again with the same ``run_ts`` finishes a run that was interrupted: no
+    count is lost, and no day appears twice.
     """
-    if first_run is None:
-        first_run = wh.prices().isEmpty()
-    version = wh.audit_version()
-    audit = wh.audit()
-    if not first_run:
-        audit = audit.unionByName(audit_ops.before_rows(wh.prices(), run_ts))
-        version += 1
-        wh.write_audit(audit, version)
-        audit = wh.read("final", "counter").where(F.col("version") == F.lit(version)).drop("version")
-    wh.replace_prices(new_prices)
-    published = wh.prices()
-    seeded = audit.unionByName(audit_ops.seed_rows(audit, published, run_ts))
-    seeded = cut_lineage(seeded)
-    completed = audit_ops.complete_rows(seeded, published, audit_ops.latest_run_date(seeded))
-    wh.write_audit(completed, version + 1)
+    store_before_counts(wh, run_ts, first_run)
+    published = wh.price_table.replace(new_prices, run_ts)
+    complete_audit(wh, published, run_ts)
+
+
+def complete_audit(wh: Warehouse, published: DataFrame, run_ts: dt.datetime) -> None:
+    wh.audit_table.replace(audit_ops.completed(wh.audit(), published, run_ts), run_ts)
 
 
 def refresh(wh: Warehouse, feed_dir: str, params: Params, run_ts: dt.datetime, first_run: bool | None = None,
@@ -133,36 +141,35 @@ def refresh(wh: Warehouse, feed_dir: str, params: Params, run_ts: dt.datetime, f
     """One scheduled run: ingest and stage the next file per feed, rebuild prices, audit.
 
     Returns the file number loaded per feed (None where no file was waiting).
-    With no new file the rebuilt table equals the previous one. The staged tables
-    don't depend on each other, so their jobs run side by side.
+    With no new file the rebuilt table equals the previous one. Feeds, ports and the
+    old prices don't depend on each other, so their jobs run side by side.
     """
-    loaded = feeds.ingest_run(wh, feed_dir, run_ts, template)
     with ThreadPoolExecutor() as pool:
-        jobs = [pool.submit(stage_pending_files, wh, feed) for feed in feeds.FEEDS]
-        jobs.append(pool.submit(quarantine_ports, wh, wh.read(RAW, "ports")))
-    for job in jobs:
+        before = pool.submit(store_before_counts, wh, run_ts, first_run)
+        ports = pool.submit(quarantine_ports, wh, wh.read(RAW, "ports"))
+        loaded = feeds.ingest_run(wh, feed_dir, run_ts, template)
+        staged = [pool.submit(stage_pending_files, wh, feed) for feed in feeds.FEEDS]
+    for job in (before, ports, *staged):
         job.result()
-    publish_prices(wh, pricing.daily_lane_prices(warehouse_inputs(wh), params), run_ts, first_run)
+    published = wh.price_table.replace(pricing.daily_lane_prices(warehouse_inputs(wh), params), run_ts)
+    complete_audit(wh, published, run_ts)
     return loaded
 
 
 def backfill(wh: Warehouse, staged: StagedInputs, params: Params) -> DataFrame:
     """Rebuild the published table for ``params``' range, replacing all previous days."""
-    wh.replace_prices(pricing.daily_lane_prices(staged, params))
-    return wh.prices()
+    return wh.price_table.replace(pricing.daily_lane_prices(staged, params))
 
 
 # -- incremental upsert -----------------------------------------------------------
 
-def affected_lane_days(staged: StagedInputs, new_contracts: DataFrame, new_charges: DataFrame,
-                       params: Params) -> DataFrame:
-    """(day, lane, container type) keys a set of newly staged contracts and charge lines can change.
+def affected_lane_days(staged: StagedInputs, changed: DataFrame, params: Params) -> DataFrame:
+    """(day, lane, container type) keys that the contracts in ``changed`` (``datapoint_id``, repeats allowed) can change.
 
     A contract staged with several rows adds its total of a day to the lanes of
     all of them, so each day of any row counts for every lane of the contract.
     """
-    touched_ids = (new_contracts.select("datapoint_id").unionByName(new_charges.select("datapoint_id")).distinct())
-    contracts = staged.datapoints.join(touched_ids, "datapoint_id", "left_semi")
+    contracts = staged.datapoints.join(changed, "datapoint_id", "left_semi")
     clipped = clip_to_range(contracts, params.start_date, params.end_date, "valid_from_date", "valid_to_date")
     lanes = clipped.select("day_lo", "day_hi", F.explode("versions").alias("v")).select(
         "day_lo", "day_hi", "v.lane_id", "v.equipment_id").distinct()
@@ -177,39 +184,74 @@ def contracts_on_lanes(staged: StagedInputs, keys: DataFrame) -> StagedInputs:
     return dataclasses.replace(staged, datapoints=staged.datapoints.join(ids, "datapoint_id", "left_semi"))
 
 
-def merge_lane_days(current: DataFrame, fresh: DataFrame, keys: DataFrame) -> DataFrame:
-    """Rows of the touched days after merging: untouched keys kept, touched keys from ``fresh``."""
-    days = keys.select("estimation_date").distinct()
-    kept = current.join(days, "estimation_date", "left_semi").join(keys, pricing.LANE_DAY_KEY, "left_anti")
-    return kept.unionByName(fresh.join(keys, pricing.LANE_DAY_KEY, "left_semi"))
+def merge_into(table: SnapshotTable, fresh: DataFrame, keys: DataFrame) -> DataFrame:
+    """Replace the rows of ``keys`` in a published table by those of ``fresh``, and return the table.
+
+    Keys without a fresh row lose theirs. Other rows of the same days are carried over,
+    and the files of other days stay as they are.
+    """
+    days = [r["estimation_date"] for r in keys.select("estimation_date").distinct().collect()]
+    current = table.read()
+    if not days:
+        return current
+    kept = current.where(F.col("estimation_date").isin(days)).join(keys, pricing.LANE_DAY_KEY, "left_anti")
+    return table.replace_days(kept.unionByName(fresh.join(keys, pricing.LANE_DAY_KEY, "left_semi")), days)
 
 
 def upsert_prices(wh: Warehouse, staged: StagedInputs, new_contracts: DataFrame, new_charges: DataFrame,
                   params: Params) -> DataFrame:
     """Recompute only the lane-days touched by new rows and merge them into the published table.
 
-    Touched keys are recomputed from all contracts with a row on a touched lane. In each touched day, rows of touched keys are inserted,
-    replaced or deleted; rows of other keys are carried over unchanged, and
-    days without a touched key are not rewritten at all.
+    Touched keys are recomputed from all contracts with a row on a touched lane.
+    """
+    changed = new_contracts.select("datapoint_id").unionByName(new_charges.select("datapoint_id"))
+    keys = cut_lineage(affected_lane_days(staged, changed, params))
+    return merge_into(wh.price_table, pricing.daily_lane_prices(contracts_on_lanes(staged, keys), params), keys)
+
+
+# -- withdrawal ---------------------------------------------------------------------
+
+def withdraw_company(wh: Warehouse, company_id: int, params: Params) -> DataFrame:
+    """Take a shipper out of the data pool and return the corrected price table.
+
+    Its staged contract rows are deleted, and the charge lines of contracts that have
+    no row left. Only the lane-days that they influenced are priced again. Files that
+    arrive later don't bring the company back. An unknown company, or one that was
+    withdrawn before, changes nothing.
+
+    The contract rows go last. If the run stops before that, calling it again repeats
+    all steps with the same result.
     """
-    keys = cut_lineage(affected_lane_days(staged, new_contracts, new_charges, params))
-    subset = contracts_on_lanes(staged, keys)
-    merged = cut_lineage(merge_lane_days(wh.prices(), pricing.daily_lane_prices(subset, params), keys))
-    wh.overwrite_price_days(merged)
-    # A touched day whose rows all disappeared has no partition in ``merged``.
-    # Append-only staging never removes a lane-day, so this only guards edits.
-    emptied = keys.select("estimation_date").distinct().join(
-        merged.select("estimation_date").distinct(), "estimation_date", "left_anti")
-    if not emptied.isEmpty():
-        _clear_price_days(wh, emptied)
-    return wh.prices()
-
-
-def _clear_price_days(wh: Warehouse, days: DataFrame) -> None:
-    """Remove the rows of ``days`` from the published table (other days untouched)."""
-    table = wh.prices()
-    remaining = cut_lineage(table.join(days, "estimation_date", "left_anti"))
-    wh.replace_prices(remaining)
+    company = F.col("company_id") == F.lit(company_id)
+    wh.record_withdrawal(company_id)
+    contracts, charges = wh.read(STAGE, "datapoints"), wh.read(STAGE, "charges")
+    ids = cut_lineage(contracts.where(company).select("datapoint_id").distinct())
+    if ids.isEmpty():
+        return wh.prices()
+    shared = contracts.where(~company).join(ids, "datapoint_id", "left_semi").select("datapoint_id")
+    gone = cut_lineage(ids.join(shared, "datapoint_id", "left_anti"))
+
+    before = warehouse_inputs(wh)
+    left_contracts, left_charges = contracts.where(~company), charges.join(gone, "datapoint_id", "left_anti")
+    after = StagedInputs.from_staged(left_contracts.drop("file_id"), left_charges.drop("file_id"), before.rates, before.ports, before.regions)
+    keys = cut_lineage(affected_lane_days(before, ids, params))
+    prices = merge_into(wh.price_table, pricing.daily_lane_prices(contracts_on_lanes(after, keys), params), keys)
+    _keep_only(wh, "charges", left_charges, charges.join(gone, "datapoint_id", "left_semi"))
+    _keep_only(wh, "datapoints", left_contracts, contracts.where(company))
+    return prices
+
+
+def _keep_only(wh: Warehouse, feed: str, left: DataFrame, deleted: DataFrame) -> None:
+    """Write the files anew that ``deleted`` has rows of, with the rows of ``left``."""
+    files = {r["file_id"] for r in deleted.select("file_id").distinct().collect()}
+    if not files:
+        return
+    rows = left.where(F.col("file_id").isin(list(files)))
+    filled = {r["file_id"] for r in rows.select("file_id").distinct().collect()}
+    if filled:
+        write_staged(wh, feed, rows)
+    for file_id in files - filled:
+        wh.empty_staged_file(feed, file_id)
 
 
 # -- reports over the warehouse ----------------------------------------------------

@@ -14,10 +14,11 @@ shared file system or object store works and no catalog service is needed.
   the ``file_id`` that delivered them, for the same retry safety.
 * ``stage/ports_quarantine`` holds the surplus rows of repeated port ids with the
   reason; each refresh replaces it.
+* ``stage/withdrawn_companies`` lists shippers that have left the data pool; none of
+  their contracts are staged any more.
 * ``final/charges_aggregated`` is the published daily lane price table,
-  partitioned by ``estimation_date``; ``final/counter`` is the run audit, kept
-  as numbered snapshot versions (the audit is rewritten each run, and a new
-  version never overwrites the one it was computed from).
+  ``final/lane_coverage`` the coverage kept by streams and ``final/counter`` the run
+  audit. Each is replaced all at once (see ``sources.snapshots``).
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from boxrate.sources.snapshots import SnapshotTable
+
 RAW, STAGE, FINAL = "raw", "stage", "final"
 
 DATAPOINTS_SCHEMA = T.StructType([
@@ -142,6 +145,9 @@ QUARANTINE = "ports_quarantine"
 STREAM_STATS = "stream_file_stats"
 ARRIVAL_STATS = "arrival_file_stats"
 SEEN_IDS = "seen_ids"
+WITHDRAWN = "withdrawn_companies"
+WITHDRAWN_SCHEMA = T.StructType([T.StructField("company_id", T.IntegerType())])
+LANE_DAY_ORDER = ("estimation_date", "lane_id", "equipment_id")
 
 
 def _partitioned_last(schema: T.StructType, *names: str) -> T.StructType:
@@ -160,45 +166,40 @@ PARTITIONED_SCHEMAS = {
     (RAW, "charges"): _with_partition(CHARGES_SCHEMA, "file_id"),
     (STAGE, "datapoints"): _with_partition(STAGED_DATAPOINTS_SCHEMA, "file_id"),
     (STAGE, "charges"): _with_partition(STAGED_CHARGES_SCHEMA, "file_id"),
-    (FINAL, PRICES): T.StructType([*[f for f in PRICES_SCHEMA.fields if f.name != "estimation_date"],
-                                   T.StructField("estimation_date", T.DateType())]),
-    (FINAL, AUDIT): _with_partition(AUDIT_SCHEMA, "version"),
-    (FINAL, COVERAGE): _partitioned_last(COVERAGE_SCHEMA, "estimation_date"),
     (STAGE, STREAM_STATS): _partitioned_last(STREAM_STATS_SCHEMA, "feed", "file_no"),
     (STAGE, ARRIVAL_STATS): _partitioned_last(ARRIVAL_STATS_SCHEMA, "feed", "file_no"),
     (STAGE, SEEN_IDS): _partitioned_last(SEEN_IDS_SCHEMA, "feed", "file_no"),
 }
 
 
-def _by_day(prices: DataFrame) -> DataFrame:
-    """One sorted file per day: a day has a row per lane and container type, and readers of a lane skip the rest.
-
-    The number of partitions is given, so that Spark doesn't merge small days into
-    one task, which would write all of their files in turn.
-    """
-    tasks = int(prices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return prices.repartition(tasks, "estimation_date").sortWithinPartitions("estimation_date", "lane_id", "equipment_id")
-
-
 class Warehouse:
     """Paths and typed tables of one warehouse root."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.price_table = SnapshotTable(spark, self.path(FINAL, PRICES), PRICES_SCHEMA, LANE_DAY_ORDER)
+        self.coverage_table = SnapshotTable(spark, self.path(FINAL, COVERAGE), COVERAGE_SCHEMA, LANE_DAY_ORDER)
+        self.audit_table = SnapshotTable(spark, self.path(FINAL, AUDIT), AUDIT_SCHEMA, ("run_date", "estimation_date"))
 
     # -- paths and existence ------------------------------------------------
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
     def exists(self, layer: str, table: str) -> bool:
+        return self._has_path(self.path(layer, table))
+
+    def _has_path(self, path: str) -> bool:
         try:
-            self.spark.read.format("binaryFile").load(self.path(layer, table)).schema
+            self.spark.read.format("binaryFile").load(path).schema
             return True
         except AnalysisException:
             return False
 
     def read(self, layer: str, table: str) -> DataFrame:
+        """A table as it is now; those of the final layer are read at their latest snapshot."""
+        if layer == FINAL:
+            return {PRICES: self.price_table, COVERAGE: self.coverage_table, AUDIT: self.audit_table}[table].read()
         schema = PARTITIONED_SCHEMAS.get((layer, table))
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(layer, table))
@@ -221,9 +222,10 @@ class Warehouse:
             self._create_empty(RAW, name, schema)
         self._create_empty(STAGE, "datapoints", _with_partition(STAGED_DATAPOINTS_SCHEMA, "file_id"), "file_id")
         self._create_empty(STAGE, "charges", _with_partition(STAGED_CHARGES_SCHEMA, "file_id"), "file_id")
-        self._create_empty(FINAL, PRICES, PRICES_SCHEMA, "estimation_date")
-        self._create_empty(FINAL, AUDIT, _with_partition(AUDIT_SCHEMA, "version"), "version")
-        self._create_empty(FINAL, COVERAGE, COVERAGE_SCHEMA, "estimation_date")
+        self._create_empty(STAGE, WITHDRAWN, WITHDRAWN_SCHEMA)
+        for table in (self.price_table, self.coverage_table, self.audit_table):
+            if not self._has_path(table.path):
+                table.create()
         for table, schema in ((STREAM_STATS, STREAM_STATS_SCHEMA), (ARRIVAL_STATS, ARRIVAL_STATS_SCHEMA),
                               (SEEN_IDS, SEEN_IDS_SCHEMA)):
             if not self.exists(STAGE, table):
@@ -253,30 +255,19 @@ class Warehouse:
     def ledger(self) -> DataFrame:
         return self.read(RAW, LEDGER)
 
-    def last_file(self, feed: str) -> int:
-        """Largest file number recorded for ``feed`` (0 if none); status is not consulted."""
-        row = (self.ledger().where(F.col("file_name") == F.lit(feed))
-               .agg(F.coalesce(F.max("file_id"), F.lit(0)).alias("last")).first())
-        return int(row["last"])
+    def last_files(self) -> dict[str, int]:
+        """Largest file number recorded for each feed that has one; status is not consulted."""
+        return {r["file_name"]: r["last"] for r in self.ledger().groupBy("file_name").agg(F.max("file_id").alias("last")).collect()}
 
-    def record_file(self, feed: str, file_id: int, file_path: str, row_count: int, processed_at: dt.datetime,
-                    status: str = "processed", remarks: str | None = None, check_existing: bool = True) -> None:
-        """Append one ledger row; with ``check_existing``, skip it if (file_id, feed) is recorded.
+    def last_file(self, feed: str) -> int:
+        """Largest file number recorded for ``feed`` (0 if none)."""
+        return self.last_files().get(feed, 0)
 
-        Callers that derived ``file_id`` from the ledger itself (``last + 1``)
-        can pass ``check_existing=False`` and save the ledger scan.
-        """
-        row = self.spark.range(1).select(
-            F.lit(file_id).cast("int").alias("file_id"), F.lit(feed).alias("file_name"),
-            F.lit(file_path).alias("file_path"), F.lit(processed_at).cast("timestamp_ntz").alias("processed_date"),
-            F.lit(status).alias("status"), F.lit(remarks).cast("string").alias("remarks"),
-            F.lit(row_count).cast("long").alias("row_count"))
-        if check_existing:
-            row = row.join(self.ledger().select("file_id", "file_name"), ["file_id", "file_name"], "left_anti")
-        row.coalesce(1).write.mode("append").parquet(self.path(RAW, LEDGER))
-
-    def recorded_files(self, feed: str) -> DataFrame:
-        return self.ledger().where(F.col("file_name") == F.lit(feed)).select("file_id").distinct()
+    def record_files(self, files: list[tuple[str, int, int]], file_path: str, processed_at: dt.datetime) -> None:
+        """Append a ledger row for each feed, file number and row count; the numbers come from the ledger, so they are new."""
+        rows = [(n, feed, file_path, processed_at, "processed", None, count) for feed, n, count in files]
+        if rows:
+            self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.path(RAW, LEDGER))
 
     # -- feed tables ----------------------------------------------------------
     def write_feed_partition(self, feed: str, file_id: int, rows: DataFrame) -> None:
@@ -293,41 +284,31 @@ class Warehouse:
             rows = rows.where(F.col("file_id") < F.lit(before_file))
         return rows.drop("file_id")
 
-    # -- published prices and audit ------------------------------------------
-    def prices(self) -> DataFrame:
-        return self.read(FINAL, PRICES).select(*PRICES_SCHEMA.fieldNames())
+    def withdrawn(self) -> DataFrame:
+        """``company_id`` of shippers whose contracts are no longer staged."""
+        return self.read(STAGE, WITHDRAWN)
 
-    def replace_prices(self, prices: DataFrame) -> None:
-        """Replace the whole published table (days outside the new result disappear)."""
-        _by_day(prices).write.mode("overwrite").partitionBy("estimation_date").parquet(self.path(FINAL, PRICES))
+    def record_withdrawal(self, company_id: int) -> None:
+        """Add a company to the withdrawn ones, once."""
+        new = self.spark.range(1).select(F.lit(company_id).cast("int").alias("company_id")).join(self.withdrawn(), "company_id", "left_anti")
+        new.coalesce(1).write.mode("append").parquet(self.path(STAGE, WITHDRAWN))
 
-    def overwrite_price_days(self, rows: DataFrame) -> None:
-        """Rewrite only the day partitions present in ``rows``; other days keep their files."""
-        (_by_day(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("estimation_date").parquet(self.path(FINAL, PRICES)))
-
-    def coverage(self) -> DataFrame:
-        return self.read(FINAL, COVERAGE).select(*COVERAGE_SCHEMA.fieldNames())
-
-    def overwrite_coverage_days(self, rows: DataFrame) -> None:
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("estimation_date").parquet(self.path(FINAL, COVERAGE)))
+    def empty_staged_file(self, feed: str, file_id: int) -> None:
+        """Leave a staged file without rows."""
+        schema = {"datapoints": STAGED_DATAPOINTS_SCHEMA, "charges": STAGED_CHARGES_SCHEMA}[feed]
+        self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{self.path(STAGE, feed)}/file_id={file_id}")
 
     def write_file_partitions(self, table: str, rows: DataFrame) -> None:
         """Write per-(feed, file_no) rows of a stage bookkeeping table; reruns replace them."""
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed", "file_no")
          .parquet(self.path(STAGE, table)))
 
-    def audit_version(self) -> int:
-        row = self.read(FINAL, AUDIT).agg(F.coalesce(F.max("version"), F.lit(0)).alias("v")).first()
-        return int(row["v"])
+    # -- published tables -----------------------------------------------------
+    def prices(self) -> DataFrame:
+        return self.price_table.read()
+
+    def coverage(self) -> DataFrame:
+        return self.coverage_table.read()
 
     def audit(self) -> DataFrame:
-        v = self.audit_version()
-        return self.read(FINAL, AUDIT).where(F.col("version") == F.lit(v)).select(*AUDIT_SCHEMA.fieldNames())
-
-    def write_audit(self, audit: DataFrame, version: int) -> None:
-        """Write a complete audit snapshot as ``version`` (a retry rewrites the same version)."""
-        (audit.select(*AUDIT_SCHEMA.fieldNames()).withColumn("version", F.lit(version).cast("int"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("version").parquet(self.path(FINAL, AUDIT)))
+        return self.audit_table.read()

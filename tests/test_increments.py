@@ -52,7 +52,7 @@ def test_upsert_equals_a_full_rebuild(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "warehouse"))
     wh.setup()
     after = StagedInputs.from_raw(_tables(spark, 2))
-    wh.replace_prices(pricing.daily_lane_prices(StagedInputs.from_raw(_tables(spark, 1)), TWO_DAYS))
+    wh.price_table.replace(pricing.daily_lane_prices(StagedInputs.from_raw(_tables(spark, 1)), TWO_DAYS))
     new = spark.createDataFrame([(3,)], "datapoint_id long")
     merged = pipeline.upsert_prices(wh, after, new, new, TWO_DAYS)
     assert_same_rows(collect_rows(merged), collect_rows(pricing.daily_lane_prices(after, TWO_DAYS)))
