@@ -288,3 +288,13 @@ def _counted(wh: Warehouse, tables: list[tuple[str, str]]) -> DataFrame:
             F.lit(layer).alias("layer"), F.lit(table).alias("table_name"),
             F.lit(len(df.columns)).cast("int").alias("column_count"), "row_count"))
     return functools.reduce(DataFrame.unionByName, parts)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, default parameters): lane prices without the company that has the most staged contract rows.
+
+PRICES_WITHOUT_LARGEST_COMPANY_SQL = "WITH " + staging.STAGED_RELATIONS_SQL + """,
+remaining AS (
+  SELECT * FROM stage_datapoints WHERE company_id <> (
+    SELECT company_id FROM stage_datapoints GROUP BY company_id ORDER BY count(*) DESC, company_id LIMIT 1))
+""" + pricing.PRICING_RELATIONS_SQL.removeprefix(staging.STAGED_RELATIONS_SQL).replace("stage_datapoints s", "remaining s") + "SELECT * FROM daily_lane_prices"

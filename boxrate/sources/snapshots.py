@@ -43,7 +43,7 @@ class SnapshotTable:
 
     def create(self) -> None:
         """Write an empty list of snapshots; call it only where there is none."""
-        self._append([])
+        self.spark.createDataFrame([], SNAPSHOTS).write.parquet(f"{self.path}/snapshots")
 
     def states(self, run_date: dt.datetime | None = None) -> tuple[Snapshot, Snapshot]:
         """The latest snapshot, and the latest that another run than that of ``run_date`` made."""
@@ -85,8 +85,7 @@ class SnapshotTable:
 
     def _publish(self, parts: tuple, run_date: dt.datetime | None) -> DataFrame:
         snapshot = Snapshot(self.states()[0].number + 1, run_date, parts)
-        self._append([(snapshot.number, run_date, [(folder, None if days is None else list(days)) for folder, days in parts])])
+        folders = [F.struct(F.lit(folder).alias("folder"), (F.lit(None) if days is None else F.array(*map(F.lit, days))).cast("array<date>").alias("days")) for folder, days in parts]
+        row = self.spark.range(1, numPartitions=1).select(F.lit(snapshot.number).alias("number"), F.lit(run_date).cast("timestamp_ntz").alias("run_date"), F.array(*folders).alias("parts"))
+        row.write.mode("append").parquet(f"{self.path}/snapshots")
         return self.read(snapshot)
-
-    def _append(self, rows: list[tuple]) -> None:
-        self.spark.createDataFrame(rows, SNAPSHOTS).coalesce(1).write.mode("append").parquet(f"{self.path}/snapshots")

@@ -90,6 +90,7 @@ STAGED_CHARGES_SCHEMA = T.StructType([
     T.StructField("currency", T.StringType()),
     T.StructField("charge_value", T.DoubleType()),
 ])
+STAGED_SCHEMAS = {"datapoints": STAGED_DATAPOINTS_SCHEMA, "charges": STAGED_CHARGES_SCHEMA}
 PRICES_SCHEMA = T.StructType([
     T.StructField("estimation_date", T.DateType()),
     T.StructField("lane_id", T.StringType()),
@@ -265,9 +266,13 @@ class Warehouse:
 
     def record_files(self, files: list[tuple[str, int, int]], file_path: str, processed_at: dt.datetime) -> None:
         """Append a ledger row for each feed, file number and row count; the numbers come from the ledger, so they are new."""
-        rows = [(n, feed, file_path, processed_at, "processed", None, count) for feed, n, count in files]
-        if rows:
-            self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.path(RAW, LEDGER))
+        if not files:
+            return
+        found = F.array(*(F.struct(F.lit(n).alias("file_id"), F.lit(feed).alias("file_name"), F.lit(count).cast("long").alias("row_count")) for feed, n, count in files))
+        rows = self.spark.range(1, numPartitions=1).select(F.inline(found)).select(
+            "file_id", "file_name", F.lit(file_path).alias("file_path"), F.lit(processed_at).cast("timestamp_ntz").alias("processed_date"),
+            F.lit("processed").alias("status"), F.lit(None).cast("string").alias("remarks"), "row_count")
+        rows.write.mode("append").parquet(self.path(RAW, LEDGER))
 
     # -- feed tables ----------------------------------------------------------
     def write_feed_partition(self, feed: str, file_id: int, rows: DataFrame) -> None:
@@ -295,8 +300,7 @@ class Warehouse:
 
     def empty_staged_file(self, feed: str, file_id: int) -> None:
         """Leave a staged file without rows."""
-        schema = {"datapoints": STAGED_DATAPOINTS_SCHEMA, "charges": STAGED_CHARGES_SCHEMA}[feed]
-        self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{self.path(STAGE, feed)}/file_id={file_id}")
+        self.spark.createDataFrame([], STAGED_SCHEMAS[feed]).write.mode("overwrite").parquet(f"{self.path(STAGE, feed)}/file_id={file_id}")
 
     def write_file_partitions(self, table: str, rows: DataFrame) -> None:
         """Write per-(feed, file_no) rows of a stage bookkeeping table; reruns replace them."""
