@@ -26,7 +26,7 @@ from boxrate.operators.pricing import (
     rates_in_range,
 )
 from boxrate.operators.quantiles import DEFAULT_HOT_ROWS, group_percentiles, percentile_cont
-from boxrate.operators.staging import STAGED_RELATIONS_SQL, _expand_copies
+from boxrate.operators.staging import STAGED_RELATIONS_SQL, expand_copies
 from boxrate.params import Params
 
 
@@ -299,7 +299,7 @@ def contract_duration_stats(staged: StagedInputs) -> DataFrame:
     """Distribution of validity lengths (days, both ends counted) per container type."""
     rows = (staged.datapoints.where(F.col("valid_to_date") >= F.col("valid_from_date"))
             .withColumn("d", (F.datediff("valid_to_date", "valid_from_date") + 1).cast("int")))
-    rows = _expand_copies(rows.select("equipment_id", "d", "copies"))
+    rows = expand_copies(rows.select("equipment_id", "d", "copies"))
     return rows.groupBy("equipment_id").agg(
         F.count(F.lit(1)).alias("contracts"), F.min("d").alias("min_days"), F.max("d").alias("max_days"),
         F.avg("d").alias("mean_days"), percentile_cont("d", 0.5).alias("median_days"))
@@ -310,7 +310,7 @@ def contract_lead_times(staged: StagedInputs) -> DataFrame:
     rows = staged.datapoints.select(
         month_start(F.to_date("created_at")).alias("month"),
         F.datediff("valid_from_date", F.to_date("created_at")).alias("lead"), "copies")
-    rows = _expand_copies(rows)
+    rows = expand_copies(rows)
     return rows.groupBy("month").agg(
         F.count(F.lit(1)).alias("contracts"), F.count_if(F.col("lead") < 0).alias("backdated"),
         F.avg("lead").alias("mean_lead"), percentile_cont("lead", 0.5).alias("median_lead"))

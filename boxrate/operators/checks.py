@@ -16,6 +16,8 @@ suite runs as one Spark job that returns one row per check.
 
 from __future__ import annotations
 
+import dataclasses
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 from boxrate.operators import staging
 from boxrate.operators.inputs import StagedInputs
+from boxrate.operators.iterate import cut_lineage
 from boxrate.operators.pricing import LANE_PRICE_COLUMNS, PRICING_RELATIONS_SQL, daily_lane_prices
 from boxrate.params import Params
 from boxrate.sources.tables import FeedTables
@@ -128,8 +131,14 @@ def run_checks(models: dict[str, DataFrame], suite: tuple[Check, ...] = DEFAULT_
 
 
 def check_models(raw: FeedTables, params: Params) -> dict[str, DataFrame]:
-    """The tables the default suite reads: renamed raw feeds, staged tables and the result."""
+    """The tables the default suite reads: renamed raw feeds, staged tables and the result.
+
+    The feeds are staged once and stored, as several checks and the result read them.
+    """
     staged = StagedInputs.from_raw(raw)
+    with ThreadPoolExecutor() as pool:
+        datapoints, charges = pool.map(cut_lineage, (staged.datapoints, staged.charges))
+    staged = dataclasses.replace(staged, datapoints=datapoints, charges=charges)
     return {
         "raw_ports": staging.rename(raw.ports, staging.PORT_RENAMES),
         "raw_datapoints": staging.rename(raw.datapoints, staging.DATAPOINT_RENAMES),
@@ -137,8 +146,8 @@ def check_models(raw: FeedTables, params: Params) -> dict[str, DataFrame]:
         "stage_ports": staged.ports,
         "stage_regions": staged.regions,
         "stage_exchange_rates": staged.rates,
-        "stage_datapoints": staging.stage_datapoints(raw.datapoints),
-        "stage_charges": staging.stage_charges(raw.charges),
+        "stage_datapoints": staging.expand_copies(datapoints.drop("versions")),
+        "stage_charges": staging.expand_copies(charges, "lines"),
         "result": daily_lane_prices(staged, params),
     }
 

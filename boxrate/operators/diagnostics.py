@@ -20,7 +20,7 @@ from boxrate.operators.staging import (
     CHARGE_RENAMES,
     STAGED_DATAPOINT_COLUMNS,
     STAGED_RELATIONS_SQL,
-    _expand_copies,
+    expand_copies,
     all_present,
     late_charge_lines,
 )
@@ -32,7 +32,7 @@ def inverted_validity_contracts(staged: StagedInputs) -> DataFrame:
     inv = staged.datapoints.where(F.col("valid_to_date") < F.col("valid_from_date"))
     out = inv.select("datapoint_id", "valid_from_date", "valid_to_date",
                      F.datediff("valid_from_date", "valid_to_date").cast("int").alias("days_inverted"), "copies")
-    return _expand_copies(out)
+    return expand_copies(out)
 
 
 def unknown_port_lanes(totals: DataFrame, stage_ports: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ def unpriced_contract_days(staged: StagedInputs, params: Params) -> DataFrame:
            .select("estimation_date", "datapoint_id", F.col("lines").cast("long").alias("lines"),
                    F.col("unrated_lines").cast("long").alias("unrated_lines"),
                    (F.col("unrated_lines") == F.col("lines")).alias("fully_unpriced"), "copies"))
-    return _expand_copies(out)
+    return expand_copies(out)
 
 
 def charge_line_groups(raw_charges: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ from boxrate.operators.inputs import StagedInputs
 from boxrate.operators.iterate import cut_lineage
 from boxrate.operators.joins import broadcast_bounded, broadcast_if_small
 from boxrate.operators.quantiles import DEFAULT_HOT_ROWS, group_percentiles
-from boxrate.operators.staging import STAGED_RELATIONS_SQL, _expand_copies, charge_sums
+from boxrate.operators.staging import STAGED_RELATIONS_SQL, expand_copies, charge_sums
 from boxrate.params import Params
 
 LANE_DAY_KEY = ["estimation_date", "lane_id", "equipment_id"]
@@ -70,7 +70,7 @@ def expand_contract_days(staged: StagedInputs, params: Params) -> DataFrame:
     """
     days = (_contracts_in_range(staged, params)
             .select("datapoint_id", "copies", F.explode(days_between("day_lo", "day_hi")).alias("estimation_date")))
-    return _expand_copies(days).select("estimation_date", "datapoint_id")
+    return expand_copies(days).select("estimation_date", "datapoint_id")
 
 
 def converted_charge_lines(staged: StagedInputs, params: Params) -> DataFrame:
@@ -85,7 +85,7 @@ def converted_charge_lines(staged: StagedInputs, params: Params) -> DataFrame:
     rated = days.join(rates_in_range(staged, params), ["estimation_date", "currency"])
     out = (rated.withColumn("charge_usd", F.try_divide(F.col("charge_value"), F.col("rate")))
                 .withColumn("n", F.col("copies") * F.col("lines")))
-    return _expand_copies(out, "n").select("estimation_date", "datapoint_id", "currency", "charge_value",
+    return expand_copies(out, "n").select("estimation_date", "datapoint_id", "currency", "charge_value",
                                            "rate", "charge_usd")
 
 
@@ -108,7 +108,7 @@ def daily_contract_totals(staged: StagedInputs, params: Params) -> DataFrame:
                                 F.explode("versions").alias("v"))
     rows = per_version.select("estimation_date", "datapoint_id", "v.lane_id", "v.company_id", "v.supplier_id",
                               "v.equipment_id", "total_charge_usd", F.col("v.copies").alias("copies"))
-    return _expand_copies(rows).select(*CONTRACT_TOTAL_COLUMNS)
+    return expand_copies(rows).select(*CONTRACT_TOTAL_COLUMNS)
 
 
 def lane_day_stats(totals: DataFrame, hot_group_rows: int | None = None) -> DataFrame:

@@ -73,7 +73,7 @@ def all_present(columns) -> F.Column:
     return cond
 
 
-def _expand_copies(df: DataFrame, copies: str = "copies") -> DataFrame:
+def expand_copies(df: DataFrame, copies: str = "copies") -> DataFrame:
     """Repeat each row ``copies`` times and drop the count."""
     return (df.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col(copies).cast("int"))))
               .drop("_copy", copies))
@@ -127,7 +127,7 @@ def datapoint_variants_from_rows(staged_rows: DataFrame) -> DataFrame:
 
 def stage_datapoints(raw_datapoints: DataFrame) -> DataFrame:
     """Staged contracts, one row per staged feed row (identical copies repeat)."""
-    return _expand_copies(staged_datapoint_variants(raw_datapoints).drop("versions")).select(*STAGED_DATAPOINT_COLUMNS)
+    return expand_copies(staged_datapoint_variants(raw_datapoints).drop("versions")).select(*STAGED_DATAPOINT_COLUMNS)
 
 
 def raw_lane_rows(raw_datapoints: DataFrame) -> DataFrame:
@@ -185,7 +185,7 @@ def charge_variants_from_rows(staged_rows: DataFrame) -> DataFrame:
 
 def stage_charges(raw_charges: DataFrame) -> DataFrame:
     """Staged charge lines, one row per staged line (identical lines repeat)."""
-    return _expand_copies(staged_charge_variants(raw_charges), "lines").select(*STAGED_CHARGE_COLUMNS)
+    return expand_copies(staged_charge_variants(raw_charges), "lines").select(*STAGED_CHARGE_COLUMNS)
 
 
 def charge_sums(charge_variants: DataFrame) -> DataFrame:
@@ -221,7 +221,7 @@ def late_charge_lines(raw_charges: DataFrame) -> DataFrame:
     late = (groups.withColumn("_first_file", F.min("file_no").over(by_key))
                   .where(F.col("file_no") > F.col("_first_file"))
                   .select("d_id", "currency", "charge_value", "file_no", "copies"))
-    return _expand_copies(late)
+    return expand_copies(late)
 
 
 # ---------------------------------------------------------------------------

@@ -18,9 +18,12 @@ from boxrate.operators import (
     analytics,
     approx,
     checks,
+    coverage,
     diagnostics,
+    feed_quality,
     forecasting,
     lookups,
+    moves,
     networks,
     pricing,
     regions,
@@ -316,6 +319,19 @@ def data_quality_report(spark: SparkSession, folder: str, params: Params = Param
     return checks.data_quality_report(FeedTables.read(spark, folder), params)
 
 
+def feed_quality_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    raw = FeedTables.read(spark, folder)
+    return feed_quality.feed_quality_by_file(raw.datapoints, raw.charges)
+
+
+def covered_lane_periods(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    return coverage.covered_lane_periods(staged_inputs(spark, folder), params)
+
+
+def explain_lane_price_moves(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    return moves.explain_lane_price_moves(pricing.daily_contract_totals(staged_inputs(spark, folder), params))
+
+
 # --- region hierarchy and port networks ------------------------------------
 
 def region_ancestry(spark: SparkSession, folder: str) -> DataFrame:
