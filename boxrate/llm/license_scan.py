@@ -87,35 +87,35 @@ def _search() -> tuple[ahocorasick.Automaton, dict]:
 
 
 def notices(text: str) -> Iterator[tuple[str, int, int, int, str]]:
-    """Label, start, end, errors and wording of the notices in a normal text."""
+    """Label, start, end, errors and wording of the notices in a normal text.
+
+    Each piece that is found outside a known notice says where its own must lie, so only
+    that stretch is matched, and the work grows with the text. Of two finds of a notice that overlap, the
+    one with fewer errors stays, or else the first.
+    """
     automaton, patterns = _search()
-    areas: dict[str, list[list[int]]] = {}
+    searched: dict[str, int] = {}
+    found: dict[str, list[regex.Match]] = {notice: [] for notice in patterns}
     for last, (size, places) in automaton.iter(text):
         for notice, offset in places:
-            errors = patterns[notice][1]
-            start = last + 1 - size - offset - errors
-            own = areas.setdefault(notice, [])
-            if own and start <= own[-1][1]:
-                own[-1][1] = max(own[-1][1], start + len(notice) + 2 * errors)
-                own[-1][0] = min(own[-1][0], start)
-            else:
-                own.append([start, start + len(notice) + 2 * errors])
-    for notice, own in areas.items():
-        label, errors, pattern = patterns[notice]
-        for start, end in own:
-            for match in _matches(pattern, text, max(0, start), max(0, end), len(notice) - errors):
-                yield label, match.start(), match.end(), sum(match.fuzzy_counts), match[0]
-
-
-def _matches(pattern: regex.Pattern, text: str, start: int, end: int, least: int) -> list[regex.Match]:
-    """The best match between two places, and those before and after it; none is shorter than ``least``."""
-    found, areas = [], [(start, end)]
-    while areas:
-        start, end = areas.pop()
-        if end - start >= least and (match := pattern.search(text, start, end)):
-            found.append(match)
-            areas += (start, match.start()), (match.end(), end)
-    return sorted(found, key=lambda match: match.start())
+            _, errors, pattern = patterns[notice]
+            start, own = last + 1 - size - offset - errors, found[notice]
+            if searched.get(notice) == start or (own and own[-1].start() <= last + 1 - size and last < own[-1].end()):
+                continue
+            searched[notice] = start
+            match = pattern.search(text, max(0, start), max(0, start + len(notice) + 2 * errors))
+            if match is None:
+                continue
+            # Notices that were found before and overlap this one; they don't overlap each other.
+            at = len(own)
+            while at and own[at - 1].end() > match.start():
+                at -= 1
+            over = [m for m in own[at:] if m.start() < match.end()]
+            if all(sum(match.fuzzy_counts) < sum(m.fuzzy_counts) for m in over):
+                own[at:] = sorted([match, *(m for m in own[at:] if m not in over)], key=lambda m: m.start())
+    for notice, own in found.items():
+        for match in own:
+            yield patterns[notice][0], match.start(), match.end(), sum(match.fuzzy_counts), match[0]
 
 
 def _phrases(text: bytes) -> list[tuple[int, str]]:
@@ -125,7 +125,11 @@ def _phrases(text: bytes) -> list[tuple[int, str]]:
         wanted, at = f" {phrase} ".encode(), -1
         while (at := text.find(wanted, at + 1)) >= 0:
             found.append((at, label))
-    return [(text.count(b" ", 0, at), label) for at, label in found]
+    words_before, counted, placed = 0, 0, []
+    for at, label in sorted(found):
+        words_before, counted = words_before + text.count(b" ", counted, at), at
+        placed.append((words_before, label))
+    return placed
 
 
 def _reports(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

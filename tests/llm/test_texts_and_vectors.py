@@ -7,6 +7,8 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
+import regex
 import sentencepiece
 from boxrate.llm import embedding_neighbors, license_scan, piece_encoding, source_mix
 from pyspark.sql import functions as F
@@ -46,6 +48,47 @@ def test_a_better_notice_does_not_hide_the_one_before():
     assert [(label, errors) for label, _, _, errors, _ in found] == [("mit-notice", 1), ("mit-notice", 0)]
 
 
+def test_notices_equal_a_search_of_the_whole_text():
+    """Notices with made-up typing errors among other words, against each pattern tried everywhere."""
+    rng = random.Random(5)
+    patterns = {label: regex.compile(f"(?:{regex.escape(notice)}){{e<={len(notice) // license_scan.LETTERS_PER_ERROR}}}") for notice, label in license_scan.NOTICES.items()}
+    seen = Counter()
+    for _ in range(400):
+        parts = []
+        for _ in range(rng.randint(1, 4)):
+            letters = list(rng.choice(list(license_scan.NOTICES)))
+            for _ in range(rng.randint(0, len(letters) // 8)):
+                letters[rng.randrange(len(letters))] = rng.choice(["", "x", " ", "ee"])
+            parts += ["".join(letters), *rng.choices(["license", "under the", "of", "version 2 0", "free"], k=rng.randint(0, 3))]
+        text = license_scan.normal_text(" ".join(parts)).decode()
+        found = list(license_scan.notices(text))
+        assert {label for label, *_ in found} == {label for label, pattern in patterns.items() if pattern.search(text)}
+        assert all(text[start:end] == wording for _, start, end, _, wording in found)
+        seen.update(label for label, *_ in found)
+    assert len(seen) == len(patterns)
+
+
+def test_long_texts_full_of_notices():
+    """Made-up texts of some megabytes; quadratic work would take hours."""
+    assert license_scan._phrases(license_scan.normal_text("mit license " * 400_000))[-1] == (799_998, "mit")
+    notices = list(license_scan.notices(license_scan.normal_text("relesed under the mit license " * 100_000).decode()))
+    assert len(notices) == 100_000 and {(label, errors) for label, _, _, errors, _ in notices} == {("mit-notice", 1)}
+
+
+@pytest.mark.parametrize("count", [100, 10**8])
+def test_buckets_of_small_and_large_tables_find_neighbours(count):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(1000, 64))
+    near = vectors + 0.35 * rng.normal(size=vectors.shape)
+    cosines = (vectors * near).sum(1) / np.linalg.norm(vectors, axis=1) / np.linalg.norm(near, axis=1)
+    met = np.zeros(1000, bool)
+    home = None
+    for (own, stored), (other, _) in zip(embedding_neighbors.spots(vectors, count), embedding_neighbors.spots(near, count)):
+        home = own if stored else home
+        met |= other == home
+    assert met[cosines >= 0.93].mean() >= 0.98 and (cosines >= 0.93).sum() > 500
+
+
 def test_budgets_go_to_siblings_before_other_branches(spark):
     leaves = spark.createDataFrame([("a", "x", 100), ("a", "y", 1000), ("b", "x", 1000), ("b", None, 10)], "top string, leaf string, available long")
     budgets = source_mix.leaf_budgets(leaves, ["top", "leaf"], {"top": {"a": 3.0}}, 800 / 2110, 1)
