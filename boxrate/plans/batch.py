@@ -26,6 +26,7 @@ from boxrate.operators import (
     moves,
     networks,
     pricing,
+    rate_gaps,
     regions,
     staging,
 )
@@ -332,6 +333,10 @@ def explain_lane_price_moves(spark: SparkSession, folder: str, params: Params =
     return moves.explain_lane_price_moves(pricing.daily_contract_totals(staged_inputs(spark, folder), params))
 
 
+def missing_rate_price_bias(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
+    return rate_gaps.missing_rate_price_bias(staged_inputs(spark, folder), params)
+
+
 # --- region hierarchy and port networks ------------------------------------
 
 def region_ancestry(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from boxrate.operators import analytics, checks, coverage, diagnostics, feed_quality, lookups, moves
+from boxrate.operators import analytics, checks, coverage, diagnostics, feed_quality, lookups, moves, rate_gaps
 from boxrate.plans import batch
 from tests.compare import assert_matches_sql
 from tests.conftest import duck_over
@@ -36,6 +36,7 @@ CASES = [
     (batch.feed_quality_by_file, feed_quality.FEED_QUALITY_BY_FILE_SQL),
     (batch.covered_lane_periods, coverage.COVERED_LANE_PERIODS_SQL),
     (batch.explain_lane_price_moves, moves.EXPLAIN_LANE_PRICE_MOVES_SQL),
+    (batch.missing_rate_price_bias, rate_gaps.MISSING_RATE_PRICE_BIAS_SQL),
     (batch.lane_price_percentiles, analytics.LANE_PRICE_PERCENTILES_SQL),
     (batch.hot_lane_exact_medians, analytics.LANE_DAY_MEDIANS_SQL),
     (batch.company_market_benchmark, analytics.COMPANY_MARKET_BENCHMARK_SQL),
