@@ -57,15 +57,18 @@ def write_staged(wh: Warehouse, feed: str, staged_rows: DataFrame) -> None:
 
 
 def stage_feed_files(wh: Warehouse, feed: str, first_file: int, last_file: int | None = None,
-                     require_unique_ids: bool = False) -> DataFrame:
-    """Stage loaded feed files ``first_file``..``last_file`` in one job; return rows staged per file.
+                     require_unique_ids: bool = False) -> None:
+    """Stage loaded feed files ``first_file``..``last_file`` in one job.
 
     Each file's rows go into the staged table's partition for that file, so
     staging a file again replaces rather than adds. Contracts of withdrawn
-    companies are left out. Returns ``(file_id, rows_staged)``.
+    companies are left out.
     """
     # A feed's files are recorded without gaps, so files up to the last one are whole.
-    last_file = min(first_file if last_file is None else last_file, wh.last_file(feed))
+    _stage(wh, feed, first_file, min(first_file if last_file is None else last_file, wh.last_file(feed)), require_unique_ids)
+
+
+def _stage(wh: Warehouse, feed: str, first_file: int, last_file: int, require_unique_ids: bool = False) -> None:
     rows = wh.read(RAW, feed).where(F.col("file_id").between(first_file, last_file)).withColumnRenamed("file_id", "file_no")
     if feed == "datapoints":
         rows = rows.join(wh.withdrawn(), "company_id", "left_anti")
@@ -75,8 +78,6 @@ def stage_feed_files(wh: Warehouse, feed: str, first_file: int, last_file: int |
         if not dupes.isEmpty():
             raise DuplicateIdsError(f"datapoints files {first_file}-{last_file} repeat contract ids")
     write_staged(wh, feed, out)
-    return (wh.read(STAGE, feed).where(F.col("file_id").between(first_file, last_file))
-            .groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_staged")))
 
 
 def stage_pending_files(wh: Warehouse, feed: str) -> None:
@@ -88,7 +89,7 @@ def stage_pending_files(wh: Warehouse, feed: str) -> None:
     staged = wh.read(STAGE, feed).agg(F.coalesce(F.max("file_id"), F.lit(0)).alias("last")).first()["last"]
     last = wh.last_file(feed)
     if last > staged:
-        stage_feed_files(wh, feed, staged + 1, last)
+        _stage(wh, feed, staged + 1, last)
 
 
 def quarantine_ports(wh: Warehouse, raw_ports: DataFrame) -> DataFrame:
@@ -114,11 +115,11 @@ def store_before_counts(wh: Warehouse, run_ts: dt.datetime, first_run: bool | No
     other run has published prices.
     """
     _, old_prices = wh.price_table.states(run_ts)
-    _, old_audit = wh.audit_table.states(run_ts)
+    latest_audit, old_audit = wh.audit_table.states(run_ts)
     audit = wh.audit_table.read(old_audit)
     if not (old_prices.number == 0 if first_run is None else first_run):
         audit = audit.unionByName(audit_ops.before_rows(wh.price_table.read(old_prices), run_ts))
-    wh.audit_table.replace(audit, run_ts)
+    wh.audit_table.replace(audit, run_ts, latest_audit)
 
 
 def publish_prices(wh: Warehouse, new_prices: DataFrame, run_ts: dt.datetime, first_run: bool | None = None) -> None:
@@ -133,7 +134,8 @@ def publish_prices(wh: Warehouse, new_prices: DataFrame, run_ts: dt.datetime, fi
 
 
 def complete_audit(wh: Warehouse, published: DataFrame, run_ts: dt.datetime) -> None:
-    wh.audit_table.replace(audit_ops.completed(wh.audit(), published, run_ts), run_ts)
+    latest, _ = wh.audit_table.states()
+    wh.audit_table.replace(audit_ops.completed(wh.audit_table.read(latest), published, run_ts), run_ts, latest)
 
 
 def refresh(wh: Warehouse, feed_dir: str, params: Params, run_ts: dt.datetime, first_run: bool | None = None,

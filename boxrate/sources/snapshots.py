@@ -59,18 +59,18 @@ class SnapshotTable:
         parts = [self._part(*part) for part in snapshot.parts]
         return functools.reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], self.schema)
 
-    def replace(self, rows: DataFrame, run_date: dt.datetime | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, and return it."""
-        return self._publish(((self._written(rows), None),), run_date)
+    def replace(self, rows: DataFrame, run_date: dt.datetime | None = None, latest: Snapshot | None = None) -> DataFrame:
+        """Make ``rows`` the whole table, and return it. ``latest`` is the snapshot before, if it is known."""
+        return self._publish(((self._written(rows), None),), run_date, latest or self.states()[0])
 
     def replace_days(self, rows: DataFrame, days: Sequence[dt.date], run_date: dt.datetime | None = None) -> DataFrame:
         """Make ``rows`` the contents of ``days``; the files of other days stay as they are."""
-        gone, kept = set(days), []
-        for folder, held in self.states()[0].parts:
+        gone, kept, latest = set(days), [], self.states()[0]
+        for folder, held in latest.parts:
             held = [r[DAY] for r in self._part(folder, None).select(DAY).distinct().collect()] if held is None else held
             if left := tuple(sorted(set(held) - gone)):
                 kept.append((folder, left))
-        return self._publish((*kept, (self._written(rows), tuple(sorted(gone)))), run_date)
+        return self._publish((*kept, (self._written(rows), tuple(sorted(gone)))), run_date, latest)
 
     def _part(self, folder: str, days: tuple[dt.date, ...] | None) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}")
@@ -83,8 +83,8 @@ class SnapshotTable:
         ordered.write.parquet(f"{self.path}/{folder}")
         return folder
 
-    def _publish(self, parts: tuple, run_date: dt.datetime | None) -> DataFrame:
-        snapshot = Snapshot(self.states()[0].number + 1, run_date, parts)
+    def _publish(self, parts: tuple, run_date: dt.datetime | None, latest: Snapshot) -> DataFrame:
+        snapshot = Snapshot(latest.number + 1, run_date, parts)
         folders = [F.struct(F.lit(folder).alias("folder"), (F.lit(None) if days is None else F.array(*map(F.lit, days))).cast("array<date>").alias("days")) for folder, days in parts]
         row = self.spark.range(1, numPartitions=1).select(F.lit(snapshot.number).alias("number"), F.lit(run_date).cast("timestamp_ntz").alias("run_date"), F.array(*folders).alias("parts"))
         row.write.mode("append").parquet(f"{self.path}/snapshots")

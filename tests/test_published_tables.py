@@ -44,11 +44,11 @@ def test_run_that_stops_while_publishing(spark, tmp_path, monkeypatch, stop_at):
     new = pricing.daily_lane_prices(pipeline.warehouse_inputs(_warehouse(spark, str(tmp_path / "later"), 2)), PARAMS)
     publish, calls = SnapshotTable._publish, []
 
-    def stopping(table, parts, run_date):
+    def stopping(table, parts, run_date, latest):
         calls.append(table)
         if len(calls) == stop_at:
             raise InterruptedError
-        return publish(table, parts, run_date)
+        return publish(table, parts, run_date, latest)
 
     monkeypatch.setattr(SnapshotTable, "_publish", stopping)
     with pytest.raises(InterruptedError):
