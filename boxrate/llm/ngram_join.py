@@ -9,7 +9,10 @@ must share a rare shingle or such a pair.
 
 Groups of near copies never become all pairs. Each document is first compared with
 the smallest document that it shares most with, and only signatures whose
-documents are still in different groups give pairs after that.
+documents are still in different groups count after that. Small groups then give
+pairs of documents. A large group is cut into blocks instead, and the documents that
+may be similar to it are compared with whole blocks: one that shares too little with
+all words of a block together is settled at once.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxrate.llm import words
@@ -30,6 +33,9 @@ SHINGLE_WORDS = 5
 CELL_BITS = 18
 #: Bits that mark the documents whose sets are needed; a fixed number as well.
 MARK_BITS = 22
+#: Groups from this many documents on are compared in blocks of about so many shingles.
+LARGE_GROUP = 16
+BLOCK_SHINGLES = 1 << 16
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -47,15 +53,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = stored(sizes.join(same, "identity", "left").select("doc_id", "n_shingles", F.coalesce("same_id", "doc_id").alias("same_id")), "members")
 
     signatures = docs.mapInArrow(_signer(_frequent_cells(profile)), "signature long, doc_id long, size int")
-    shared = signatures.groupBy("signature").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
-    posts = stored(signatures.join(shared.select("signature", "first_id"), "signature"), "posts")
+    shared = signatures.groupBy("signature").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
     surplus = members.where("doc_id <> same_id").select("doc_id").distinct()
-    posts = stored(posts.join(surplus, "doc_id", "left_anti"), "posts")
+    posts = stored(signatures.join(shared.drop("n"), "signature").join(surplus, "doc_id", "left_anti"), "posts")
 
     links = _similar(_nearest(posts), docs)
     groups = components(links)
     posts = posts.join(groups, posts["doc_id"] == groups["id"], "left").select("signature", "doc_id", "size", F.coalesce("component_id", "doc_id").alias("group_id"))
-    groups = components(links.union(_similar(_across(stored(posts, "grouped")), docs)))
+    groups = components(links.union(_across(posts, docs)))
     found = members.join(groups, members["same_id"] == groups["id"], "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component_id", "same_id").alias("component_id"))
 
@@ -76,10 +81,48 @@ def _nearest(posts: DataFrame) -> DataFrame:
     return best.select(F.col("doc_id").alias("a"), "b")
 
 
-def _across(posts: DataFrame) -> DataFrame:
-    """Pairs of documents in different groups that may be similar by their sizes and by what their prefixes share."""
+def _across(posts: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between groups: all those of small groups, and of a large group enough to join it with every group it links to."""
     mixed = posts.groupBy("signature").agg(F.min("group_id").alias("least"), F.max("group_id").alias("most")).where("least < most")
     posts = stored(posts.join(mixed.select("signature"), "signature", "left_semi"), "mixed")
+    members = posts.select("group_id", "doc_id", F.abs("size").alias("size")).distinct()
+    large = members.groupBy("group_id").agg(F.count("*").alias("n"), F.min("size").alias("least"), F.max("size").alias("most"), _blocks().alias("blocks"))
+    large = stored(large.where(F.col("n") >= LARGE_GROUP).drop("n"), "large")
+    small = posts.join(large, "group_id", "left_anti")
+    return _similar(_pairs(small), docs).union(_near_large(posts, large, docs))
+
+
+def _blocks() -> Column:
+    """How many blocks documents with these sizes fill."""
+    return F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int")
+
+
+def _near_large(posts: DataFrame, large: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links of large groups with documents outside them, at most one for each document and block."""
+    marked = posts.join(large, "group_id", "left")
+    members = marked.where("blocks is not null").select(F.col("group_id").alias("large_id"), "doc_id", "blocks").distinct()
+    inside = marked.where("blocks is not null").select("signature", F.col("group_id").alias("large_id"), F.col("least").alias("low"), F.col("most").alias("high")).distinct()
+    size = F.abs("size")
+    near = (marked.join(inside, "signature").where((F.col("group_id") < F.col("large_id")) | F.col("blocks").isNull() & (F.col("group_id") != F.col("large_id")))
+            .where((4 * F.col("high") >= 3 * size) & (4 * size >= 3 * F.col("low"))).select("large_id", "doc_id", size.alias("size")).distinct())
+    near = stored(near, "near")
+    parts = near.groupBy("large_id").agg(_blocks().alias("blocks"))
+    near = near.join(parts, "large_id").select("large_id", "doc_id", "blocks")
+    members = stored(members.join(parts, "large_id", "left_semi"), "members")
+
+    ids = members.select("doc_id").union(near.select("doc_id"))
+    sets = stored(docs.mapInArrow(_setter(_marks(ids)), "doc_id long, low binary, high binary").dropDuplicates(["doc_id"]), "sets")
+    tasks = large.select(F.col("group_id").alias("large_id"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block_members"))
+    tasks = tasks.join(parts, "large_id").select("large_id", "block_members", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block_near"))
+    for name, rows in (("members", members), ("near", near)):
+        block = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias(f"block_{name}")
+        filled = rows.select("large_id", "doc_id", block).join(sets, "doc_id").groupBy("large_id", f"block_{name}").agg(F.collect_list(F.struct("doc_id", "low", "high")).alias(name))
+        tasks = tasks.join(filled, ["large_id", f"block_{name}"])
+    return stored(tasks.select("members", "near").mapInArrow(_linked, "a long, b long"), "similar")
+
+
+def _pairs(posts: DataFrame) -> DataFrame:
+    """Pairs of documents in different groups that may be similar by their sizes and by what their prefixes share."""
     groups = posts.groupBy("signature", "group_id").agg(F.min(F.abs("size")).alias("least"), F.max(F.abs("size")).alias("most"))
     a, b = (groups.select("signature", *(F.col(c).alias(f"{c}_{end}") for c in ("group_id", "least", "most"))) for end in "ab")
     pairs = (a.join(b, "signature").where("group_id_a < group_id_b and 4 * most_a >= 3 * least_b and 4 * most_b >= 3 * least_a")
@@ -102,8 +145,10 @@ def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     leave few pairs that need all bits.
     """
     pairs = stored(pairs, "pairs")
-    sets = stored(docs.mapInArrow(_setter(_marks(pairs)), "doc_id long, low binary, high binary"), "sets")
+    ends = lambda: pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    sets = stored(docs.mapInArrow(_setter(_marks(ends())), "doc_id long, low binary, high binary"), "sets")
     for bits in (["low"], ["low", "high"]):
+        sets = sets.join(ends().distinct(), "doc_id", "left_semi")
         for end in "ab":
             pairs = pairs.join(sets.select(F.col("doc_id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in bits)), end)
         pairs = stored(pairs.mapInArrow(_verified, "a long, b long"), "similar")
@@ -119,10 +164,9 @@ def _frequent_cells(profile: DataFrame) -> np.ndarray:
     return np.where(counts > usual + 8 * np.sqrt(usual) + 8, counts, 0)
 
 
-def _marks(pairs: DataFrame) -> np.ndarray:
-    """Bits of the documents of ``pairs``; other documents may share them."""
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
-    cells = ids.select(F.pmod("id", F.lit(1 << MARK_BITS)).cast("int").alias("cell")).distinct().toArrow()
+def _marks(ids: DataFrame) -> np.ndarray:
+    """Bits of the documents in ``ids``; other documents may share them."""
+    cells = ids.select(F.pmod("doc_id", F.lit(1 << MARK_BITS)).cast("int").alias("cell")).distinct().toArrow()
     marks = np.zeros(1 << MARK_BITS, bool)
     marks[cells["cell"].to_numpy()] = True
     return np.packbits(marks)
@@ -228,3 +272,32 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             common = min(np.isin(a, b).sum(), np.isin(b, a).sum())
             keep[i] = 4 * common >= 3 * (len(a) + len(b) - common)
         yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+
+def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each document near a large group, one similar document of the block at hand, if there is any."""
+    for batch in batches:
+        links = []
+        for members, near in zip(batch["members"], batch["near"]):
+            ids, sizes, shingles = _laid_out(members.values)
+            known, place = np.unique(shingles, return_inverse=True)
+            starts = np.cumsum(sizes) - sizes
+            others, lengths, wanted = _laid_out(near.values)
+            for other, tokens in zip(others, np.split(wanted, np.cumsum(lengths)[:-1])):
+                at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
+                at = at[known[at] == tokens]
+                if 7 * len(at) < 3 * (len(tokens) + sizes.min()):
+                    continue
+                shared = np.zeros(len(known), np.int64)
+                shared[at] = 1
+                similar = 7 * np.add.reduceat(shared[place], starts) >= 3 * (len(tokens) + sizes)
+                if similar.any():
+                    links.append((ids[similar.argmax()], other))
+        yield pa.RecordBatch.from_arrays([pa.array([x[end] for x in links], pa.int64()) for end in (0, 1)], ["a", "b"])
+
+
+def _laid_out(rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids and set sizes of documents, and their shingles one after another."""
+    low, high = rows.field("low").to_pylist(), rows.field("high").to_pylist()
+    shingles = np.frombuffer(b"".join(high), np.uint32).astype(np.int64) << 16 | np.frombuffer(b"".join(low), np.uint16)
+    return rows.field("doc_id").to_numpy(), np.array([len(x) // 2 for x in low]), shingles

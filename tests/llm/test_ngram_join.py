@@ -61,6 +61,29 @@ def test_groups_equal_brute_force(spark, frequency):
     assert found == brute_groups(docs)
 
 
+@pytest.mark.parametrize("block", [1 << 16, 300], ids=["whole", "blocks"])
+def test_large_groups_that_resemble_each_other(spark, monkeypatch, block):
+    """Two groups of copies with a common half stay apart, a third is tied to the first by one document, and single texts lie close to each."""
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", block)
+    rng = random.Random(11)
+    vocabulary = [f"v{i}" for i in range(2000)]
+    common, first, second = (rng.choices(vocabulary, k=n) for n in (60, 60, 60))
+    third = common + first[:40] + rng.choices(vocabulary, k=20)
+    texts = []
+    for base, changes, n in ((common + first, 1, 40), (common + second, 1, 30), (third, 1, 25), (common + first[:50] + third[110:], 0, 1), (common + first, 6, 60), (third, 4, 30)):
+        for _ in range(n):
+            copy = list(base)
+            for _ in range(changes):
+                copy[rng.randrange(len(copy))] = rng.choice(vocabulary)
+            texts.append(" ".join(copy))
+    rng.shuffle(texts)
+    docs = list(enumerate(texts))
+    groups = brute_groups(docs)
+    assert len({group for _, group in groups.values()}) > 10
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in ngram_join.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert found == groups
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     text = "a b c d e f g"
     frame = spark.createDataFrame([(5, text), (5, text), (2, text), (None, text)], "doc_id long, text string")
