@@ -54,8 +54,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     signatures = docs.mapInArrow(_signer(_frequent_cells(profile)), "signature long, doc_id long, size int")
     shared = signatures.groupBy("signature").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
-    surplus = members.where("doc_id <> same_id").select("doc_id").distinct()
-    posts = stored(signatures.join(shared.drop("n"), "signature").join(surplus, "doc_id", "left_anti"), "posts")
+    # An outer join stays behind the first join; an anti-join would move before it and shuffle all signatures once more.
+    surplus = stored(members.where("doc_id <> same_id").select("doc_id", F.lit(True).alias("again")).distinct(), "surplus")
+    posts = stored(signatures.join(shared.drop("n"), "signature").join(surplus, "doc_id", "left").where("again is null").drop("again"), "posts")
 
     links = _similar(_nearest(posts), docs)
     groups = components(links)
@@ -148,7 +149,8 @@ def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     ends = lambda: pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
     sets = stored(docs.mapInArrow(_setter(_marks(ends())), "doc_id long, low binary, high binary"), "sets")
     for bits in (["low"], ["low", "high"]):
-        sets = sets.join(ends().distinct(), "doc_id", "left_semi")
+        if "high" in bits:
+            sets = sets.join(stored(ends().distinct(), "ends"), "doc_id", "left_semi")
         for end in "ab":
             pairs = pairs.join(sets.select(F.col("doc_id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in bits)), end)
         pairs = stored(pairs.mapInArrow(_verified, "a long, b long"), "similar")
