@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from boxrate.operators.analytics import REGION_PAIR_KEY, with_port_regions
 from boxrate.operators.pricing import LANE_DAY_KEY, contract_values
+from boxrate.operators.quantiles import with_period
 
 # Relative rank error 1/10000, well inside the 1 % the results promise.
 QUANTILE_ACCURACY = 10_000
@@ -26,9 +27,9 @@ HLL_LG_K = 14
 
 def approx_lane_medians(totals: DataFrame) -> DataFrame:
     """Approximate median of values per (day, lane, container type), with the exact value count."""
-    return contract_values(totals).groupBy(*LANE_DAY_KEY).agg(
+    return contract_values(totals).groupBy(*with_period(totals, LANE_DAY_KEY)).agg(
         F.percentile_approx("total_charge_usd", 0.5, QUANTILE_ACCURACY).alias("approx_median"),
-        F.count(F.lit(1)).alias("contracts"))
+        F.count(F.lit(1)).alias("contracts")).drop("period")
 
 
 def _hll_count(c: str) -> F.Column:
@@ -37,14 +38,14 @@ def _hll_count(c: str) -> F.Column:
 
 def approx_lane_contributors(totals: DataFrame) -> DataFrame:
     """Sketch-based distinct companies and carriers per (day, lane, container type)."""
-    return totals.groupBy(*LANE_DAY_KEY).agg(_hll_count("company_id").alias("approx_companies"),
-                                             _hll_count("supplier_id").alias("approx_suppliers"))
+    return totals.groupBy(*with_period(totals, LANE_DAY_KEY)).agg(
+        _hll_count("company_id").alias("approx_companies"), _hll_count("supplier_id").alias("approx_suppliers")).drop("period")
 
 
 def approx_region_pair_quantiles(totals: DataFrame, stage_ports: DataFrame) -> DataFrame:
     """Approximate median and 90th percentile of pooled region-pair values, with exact counts."""
     values = with_port_regions(contract_values(totals), stage_ports)
-    return values.groupBy(*REGION_PAIR_KEY).agg(
+    return values.groupBy(*with_period(values, REGION_PAIR_KEY)).agg(
         F.percentile_approx("total_charge_usd", F.array(F.lit(0.5), F.lit(0.9)), QUANTILE_ACCURACY).alias("_q"),
         F.count(F.lit(1)).alias("contracts")).select(
         *REGION_PAIR_KEY, F.col("_q")[0].alias("approx_p50"), F.col("_q")[1].alias("approx_p90"), "contracts")
