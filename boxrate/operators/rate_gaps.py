@@ -7,11 +7,8 @@ from pyspark.sql import functions as F
 
 from boxrate.functions.dates import clip_to_range, days_between
 from boxrate.operators.inputs import StagedInputs
-from boxrate.operators.iterate import cut_lineage
-from boxrate.operators.joins import broadcast_if_small
-from boxrate.operators.pricing import LANE_DAY_KEY, PRICING_RELATIONS_SQL, has_hot_group
-from boxrate.operators.quantiles import DEFAULT_HOT_ROWS, group_percentiles
-from boxrate.operators.staging import charge_sums, expand_copies
+from boxrate.operators.pricing import LANE_DAY_KEY, PRICING_RELATIONS_SQL, totals_for_medians
+from boxrate.operators.quantiles import DEFAULT_HOT_ROWS, group_percentiles, percentile_cont
 from boxrate.params import Params
 
 
@@ -29,36 +26,22 @@ def rates_with_gaps_filled(staged: StagedInputs, params: Params) -> DataFrame:
     return every.select("estimation_date", "currency", "rate", (F.col("estimation_date") > F.col("exchange_rate_date")).alias("filled"))
 
 
-def totals_with_gaps_filled(staged: StagedInputs, params: Params) -> DataFrame:
-    """Daily contract totals twice: ``total_charge_usd`` as published, and ``filled_charge_usd`` with last known rates.
-
-    ``has_filled`` marks those with a line that had no rate of its own day.
-    """
-    contracts = clip_to_range(staged.datapoints, params.start_date, params.end_date, "valid_from_date", "valid_to_date")
-    lines = contracts.select("datapoint_id", "copies", "versions", "day_lo", "day_hi").join(charge_sums(staged.charges), "datapoint_id")
-    days = lines.withColumn("estimation_date", F.explode(days_between("day_lo", "day_hi")))
-    rated = days.join(broadcast_if_small(rates_with_gaps_filled(staged, params)), ["estimation_date", "currency"])
-    usd = F.col("copies") * F.try_divide("value_sum", "rate")
-    totals = rated.groupBy("estimation_date", "datapoint_id", "versions").agg(
-        F.sum(F.when(~F.col("filled"), usd)).alias("total_charge_usd"), F.sum(usd).alias("filled_charge_usd"), F.max("filled").alias("has_filled"))
-    rows = totals.select("estimation_date", "datapoint_id", "total_charge_usd", "filled_charge_usd", "has_filled", F.inline("versions"))
-    return expand_copies(rows)
-
-
 def missing_rate_price_bias(staged: StagedInputs, params: Params, hot_group_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Lane prices with a charge that had no rate that day: as they are, and with the last known rate.
 
     ``filled_contracts`` counts the contracts with such a charge. Means and medians cover
     all contracts of the lane and day. Lanes with unknown ports are kept.
     """
-    totals = cut_lineage(totals_with_gaps_filled(staged, params))
-    hot_rows = hot_group_rows if has_hot_group(staged, hot_group_rows) else None
-    contracts = totals.where("has_filled").select(*LANE_DAY_KEY, "datapoint_id").distinct().groupBy(*LANE_DAY_KEY).agg(F.count("*").alias("filled_contracts"))
-    prices = contracts
-    for value, prefix in (("total_charge_usd", ""), ("filled_charge_usd", "filled_")):
-        found = group_percentiles(totals, LANE_DAY_KEY, value, {f"{prefix}median_usd": 0.5}, [F.avg(value).alias(f"{prefix}avg_usd")], hot_rows)
-        prices = prices.join(found, LANE_DAY_KEY)
-    return prices.select(*LANE_DAY_KEY, "filled_contracts", "avg_usd", "median_usd", "filled_avg_usd", "filled_median_usd")
+    totals, hot_rows = totals_for_medians(staged, params, filled_rates=rates_with_gaps_filled(staged, params), hot_group_rows=hot_group_rows)
+    others = [F.avg("total_charge_usd").alias("avg_usd"), F.avg("filled_charge_usd").alias("filled_avg_usd"),
+              F.size(F.collect_set(F.when(F.col("has_filled"), F.col("datapoint_id")))).cast("long").alias("filled_contracts")]
+    if hot_rows is None:
+        others.append(percentile_cont("filled_charge_usd", 0.5).alias("filled_median_usd"))
+    prices = group_percentiles(totals, LANE_DAY_KEY, "total_charge_usd", {"median_usd": 0.5}, others, hot_rows)
+    if hot_rows is not None:
+        prices = prices.join(group_percentiles(totals, LANE_DAY_KEY, "filled_charge_usd", {"filled_median_usd": 0.5}, [], hot_rows), LANE_DAY_KEY)
+    return prices.where(F.col("filled_contracts") > 0).select(
+        *LANE_DAY_KEY, "filled_contracts", "avg_usd", "median_usd", "filled_avg_usd", "filled_median_usd")
 
 
 # ---------------------------------------------------------------------------

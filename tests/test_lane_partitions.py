@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from boxrate.operators import analytics, forecasting, pricing
+from boxrate.operators import analytics, forecasting, pricing, rate_gaps
 from boxrate.operators.inputs import StagedInputs
 from boxrate.params import Params
 from boxrate.sources.tables import FeedTables
@@ -39,6 +39,7 @@ JOBS = {
     "months": lambda s: analytics.monthly_lane_prices(*pricing.totals_for_medians(s, Params(), days=31)),
     "outliers": lambda s: analytics.price_outlier_contracts(pricing.lane_contract_days(s, Params())),
     "scores": lambda s: forecasting.contract_price_anomaly_scores(pricing.lane_contract_days(s, Params(), period=None)),
+    "missing rates": lambda s: rate_gaps.missing_rate_price_bias(s, Params()),
 }
 
 
