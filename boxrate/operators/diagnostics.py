@@ -102,20 +102,18 @@ def unpriced_contract_days(staged: StagedInputs, params: Params) -> DataFrame:
     """Contract-days whose total is partial or missing because some lines have no rate that day."""
     contracts = clip_to_range(staged.datapoints, params.start_date, params.end_date,
                               "valid_from_date", "valid_to_date")
-    per_currency = staged.charges.groupBy("datapoint_id", "currency").agg(F.sum("lines").alias("lines"))
-    joined = contracts.join(per_currency, "datapoint_id")
-    days = joined.withColumn("estimation_date", F.explode(days_between("day_lo", "day_hi")))
-    rated = broadcast_if_small(
+    per_currency = staged.charges.groupBy("datapoint_id", "currency").agg(F.sum("lines").alias("n"))
+    lines = per_currency.groupBy("datapoint_id").agg(F.collect_list(F.struct("currency", "n")).alias("currencies"), F.sum("n").alias("lines"))
+    # One row per day of the range.
+    rated = broadcast_bounded(
         staged.rates.where(F.col("exchange_rate_date").between(F.lit(params.start_date), F.lit(params.end_date)))
-        .select(F.col("exchange_rate_date").alias("estimation_date"), "currency").distinct()
-        .withColumn("has_rate", F.lit(True)))
-    flagged = days.join(rated, ["estimation_date", "currency"], "left")
-    per_day = (flagged.groupBy("estimation_date", *STAGED_DATAPOINT_COLUMNS, "copies")
-               .agg(F.sum("lines").alias("lines"),
-                    F.sum(F.when(F.col("has_rate").isNull(), F.col("lines")).otherwise(F.lit(0))).alias("unrated_lines")))
-    out = (per_day.where(F.col("unrated_lines") >= 1)
-           .select("estimation_date", "datapoint_id", F.col("lines").cast("long").alias("lines"),
-                   F.col("unrated_lines").cast("long").alias("unrated_lines"),
+        .groupBy(F.col("exchange_rate_date").alias("estimation_date")).agg(F.collect_set("currency").alias("rated")))
+    days = (contracts.select("datapoint_id", "copies", "day_lo", "day_hi").join(lines, "datapoint_id")
+            .withColumn("estimation_date", F.explode(days_between("day_lo", "day_hi"))).join(rated, "estimation_date", "left"))
+    unrated = F.aggregate("currencies", F.lit(0).cast("long"), lambda n, c: n + F.when(
+        F.array_contains("rated", c["currency"]), F.lit(0)).otherwise(c["n"]))
+    out = (days.withColumn("unrated_lines", unrated).where(F.col("unrated_lines") >= 1)
+           .select("estimation_date", "datapoint_id", "lines", "unrated_lines",
                    (F.col("unrated_lines") == F.col("lines")).alias("fully_unpriced"), "copies"))
     return expand_copies(out)
 
