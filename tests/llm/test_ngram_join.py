@@ -84,6 +84,21 @@ def test_large_groups_that_resemble_each_other(spark, monkeypatch, block):
     assert found == groups
 
 
+def test_crowds_around_a_passage_give_few_pairs(spark, monkeypatch):
+    """Made-up texts that share most of a passage, of which few are similar: they are not all paired with each other."""
+    rng = random.Random(5)
+    vocabulary = [f"u{i}" for i in range(5000)]
+    passage = rng.choices(vocabulary, k=80)
+    texts = [" ".join(passage + rng.choices(vocabulary, k=20)) for _ in range(150)]
+    texts += [" ".join([*text.split()[:-k], *rng.choices(vocabulary, k=k)]) for k, text in zip((5, 8, 12, 16), texts)]
+    rng.shuffle(texts)
+    docs, compared, similar = list(enumerate(texts)), [], ngram_join._similar
+    monkeypatch.setattr(ngram_join, "_similar", lambda pairs, docs: compared.append(pairs.count()) or similar(pairs, docs))
+    found = ngram_join.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string").repartition(5)).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == brute_groups(docs)
+    assert sum(compared) < 10 * len(docs)
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     text = "a b c d e f g"
     frame = spark.createDataFrame([(5, text), (5, text), (2, text), (None, text)], "doc_id long, text string")
