@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 import sentencepiece
@@ -29,6 +30,15 @@ def test_pieces_equal_the_library_and_round_trip(spark):
     assert {r["doc_id"]: r["restored"] for r in checked} == {i: None if t is None else True for i, t in enumerate(texts)}
 
 
+def test_pieces_forget_words_between_tasks():
+    """An idle worker keeps its model, not the words of the last task."""
+    path = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": ["some made-up words"]})
+    (made,) = piece_encoding._mapped(path, lambda m, texts: m.encode(texts), "text", "ids", pa.list_(pa.int32()), True)(iter([batch]))
+    assert made["n_ids"][0].as_py() > 0
+    assert not piece_encoding._model(path).encoder.known and not piece_encoding._model(path).borders
+
+
 def test_licenses_with_errors(spark):
     """Made-up license lines, some of them misspelt."""
     texts = ["MIT License; mit license MIT-License", "Foo. Licensd under the Apache Licence, Version 2.0", "summit license", None, "", "Released  under the M1T Lisense!", "the gnu General Public License", "word " * 50_000, "licensed under the apple tree"]
