@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from boxrate.functions.dates import clip_to_range, days_between, month_start, week_start
 from boxrate.functions.lanes import lane_destination, lane_origin
+from boxrate.operators.day_stats import DayRates, day_stats
 from boxrate.operators.inputs import StagedInputs
 from boxrate.operators.iterate import cut_lineage
 from boxrate.operators.joins import broadcast_bounded, broadcast_if_small
@@ -92,13 +93,22 @@ def converted_charge_lines(staged: StagedInputs, params: Params) -> DataFrame:
                                            "rate", "charge_usd")
 
 
+def _worth(rates: DataFrame) -> DataFrame:
+    """What a ``unit`` of each currency is worth in USD on each day."""
+    return rates.groupBy("estimation_date", "currency").agg(F.sum(F.try_divide(F.lit(1.0), F.col("rate"))).alias("unit"))
+
+
+def _rates_by_day(staged: StagedInputs, params: Params) -> DataFrame:
+    return (staged.rates.where(F.col("exchange_rate_date").between(F.lit(params.start_date), F.lit(params.end_date)))
+            .withColumnRenamed("exchange_rate_date", "estimation_date"))
+
+
 def _day_rates(rates: DataFrame, units: str = "units") -> DataFrame:
     """One row per day that ``rates`` (``estimation_date``, ``currency``, ``rate``) has: what a unit of each currency is worth in USD.
 
     A rate listed twice counts twice; a currency whose rates are all zero has null.
     """
-    worth = rates.groupBy("estimation_date", "currency").agg(F.sum(F.try_divide(F.lit(1.0), F.col("rate"))).alias("unit"))
-    return worth.groupBy("estimation_date").agg(F.map_from_entries(F.collect_list(F.struct("currency", "unit"))).alias(units))
+    return _worth(rates).groupBy("estimation_date").agg(F.map_from_entries(F.collect_list(F.struct("currency", "unit"))).alias(units))
 
 
 def _converted(units: str) -> tuple[Column, Column]:
@@ -157,8 +167,7 @@ def contract_days(contracts: DataFrame, staged: StagedInputs, params: Params, pl
     """
     keys = [*place, *(c for c in ("period",) if c in contracts.columns)]
     dealt = expand_copies(contracts.repartition(_task_count(staged), *keys).withColumn("_n", F.col("copies")), "_n")
-    rates = _day_rates(staged.rates.where(F.col("exchange_rate_date").between(F.lit(params.start_date), F.lit(params.end_date)))
-                       .withColumnRenamed("exchange_rate_date", "estimation_date"))
+    rates = _day_rates(_rates_by_day(staged, params))
     if filled_rates is not None:
         none = F.create_map().cast("map<string,double>")
         rates = _day_rates(filled_rates, "filled").join(rates, "estimation_date", "left").withColumn("units", F.coalesce("units", none))
@@ -253,8 +262,12 @@ def attach_ports(df: DataFrame, stage_ports: DataFrame) -> DataFrame:
 def lane_prices_with_coverage(totals: DataFrame, stage_ports: DataFrame, params: Params,
                               hot_group_rows: int | None = None) -> DataFrame:
     """Daily lane prices plus their ``company_coverage`` and ``supplier_coverage``."""
-    stats = lane_day_stats(totals, hot_group_rows).withColumn("dq_ok", coverage_flag(params))
-    return attach_ports(stats, stage_ports).select(*LANE_PRICE_COLUMNS, "company_coverage", "supplier_coverage")
+    return _with_ports(lane_day_stats(totals, hot_group_rows), stage_ports, params)
+
+
+def _with_ports(stats: DataFrame, stage_ports: DataFrame, params: Params) -> DataFrame:
+    flagged = stats.withColumn("dq_ok", coverage_flag(params))
+    return attach_ports(flagged, stage_ports).select(*LANE_PRICE_COLUMNS, "company_coverage", "supplier_coverage")
 
 
 def contract_values(totals: DataFrame) -> DataFrame:
@@ -273,10 +286,10 @@ def has_hot_group(staged: StagedInputs, hot_group_rows: int, days: int = 1, pool
     return not rows.where(F.col("rows") * days > F.lit(hot_group_rows)).isEmpty()
 
 
-def totals_for_medians(staged: StagedInputs, params: Params, days: int = 1, place: list[str] = LANE,
-                       locate: Callable[[DataFrame], DataFrame] | None = None, filled_rates: DataFrame | None = None,
-                       hot_group_rows: int | None = DEFAULT_HOT_ROWS) -> tuple[DataFrame, int | None]:
-    """Contract totals, and the size above which the medians of their groups need slices.
+def contracts_for_medians(staged: StagedInputs, params: Params, days: int = 1, place: list[str] = LANE,
+                          locate: Callable[[DataFrame], DataFrame] | None = None,
+                          hot_group_rows: int | None = DEFAULT_HOT_ROWS) -> tuple[DataFrame, int | None]:
+    """``contract_periods``, and the size above which the medians of their groups need slices.
 
     The size is ``None`` if no group is that large. Where one may be (see ``has_hot_group``),
     the contracts are stored once, before their days are expanded, as such medians read
@@ -287,7 +300,7 @@ def totals_for_medians(staged: StagedInputs, params: Params, days: int = 1, plac
     if locate:
         contracts = locate(contracts)
     if hot_group_rows is None or not has_hot_group(staged, hot_group_rows, days, pooled):
-        return contract_days(contracts, staged, params, place, filled_rates), None
+        return contracts, None
     contracts = rows = cut_lineage(contracts)
     if not pooled:
         # Few lanes: each has at least hot_group_rows / days feed rows.
@@ -299,7 +312,35 @@ def totals_for_medians(staged: StagedInputs, params: Params, days: int = 1, plac
     sizes = rows.groupBy(*place, "period").agg(F.sum(F.col("copies") * length).alias("n"))
     if sizes.where(F.col("n") > F.lit(hot_group_rows)).isEmpty():
         hot_group_rows = None
-    return contract_days(contracts, staged, params, place, filled_rates), hot_group_rows
+    return contracts, hot_group_rows
+
+
+def totals_for_medians(staged: StagedInputs, params: Params, days: int = 1, place: list[str] = LANE,
+                       locate: Callable[[DataFrame], DataFrame] | None = None, filled_rates: DataFrame | None = None,
+                       hot_group_rows: int | None = DEFAULT_HOT_ROWS) -> tuple[DataFrame, int | None]:
+    """Contract totals of ``contracts_for_medians``, and the size above which their groups need slices."""
+    contracts, hot_rows = contracts_for_medians(staged, params, days, place, locate, hot_group_rows)
+    return contract_days(contracts, staged, params, place, filled_rates), hot_rows
+
+
+COVERAGE = {"company_id": "company_coverage", "supplier_id": "supplier_coverage"}
+
+
+def place_days(staged: StagedInputs, params: Params, quantiles: dict[str, float], distinct: dict[str, str],
+               place: list[str] = LANE, locate: Callable[[DataFrame], DataFrame] | None = None, values_only: bool = False,
+               hot_group_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+    """``day_stats`` of the staged contracts, by lane and container type or another ``place``.
+
+    Only groups that are too large for one task have their contract-days written out as rows.
+    """
+    contracts, hot_rows = contracts_for_medians(staged, params, 1, place, locate, hot_group_rows)
+    if hot_rows is None:
+        rates = DayRates.collect(_worth(_rates_by_day(staged, params)))
+        return day_stats(contracts, rates, _task_count(staged), place, quantiles, distinct, values_only)
+    totals = contract_days(contracts, staged, params, place)
+    return group_percentiles(contract_values(totals) if values_only else totals, ["estimation_date", *place], "total_charge_usd", quantiles, [
+        F.avg("total_charge_usd").alias("mean"), F.count(F.lit(1)).alias("contracts"),
+        *[F.size(F.collect_set(c)).cast("long").alias(name) for c, name in distinct.items()]], hot_rows)
 
 
 def contracts_with(staged: StagedInputs, condition: Callable[[Column], Column]) -> StagedInputs:
@@ -315,12 +356,11 @@ def lane_prices_with_coverage_split(staged: StagedInputs, params: Params,
                                     hot_group_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """Lane prices with coverage; large lane-days take the bucketed exact median.
 
-    Contract totals are always formed from whole contracts. Where a lane-day may
-    be large they are stored once, and ``lane_day_stats`` ranks the values of
-    such groups in slices. Both ways give the same exact medians.
+    Contract totals are always formed from whole contracts. Both ways (see ``place_days``)
+    give the same exact medians.
     """
-    totals, hot_rows = totals_for_medians(staged, params, hot_group_rows=hot_group_rows)
-    return lane_prices_with_coverage(totals, staged.ports, params, hot_rows)
+    stats = place_days(staged, params, {"median_charge_usd": 0.5}, COVERAGE, hot_group_rows=hot_group_rows)
+    return _with_ports(stats.withColumnRenamed("mean", "avg_charge_usd"), staged.ports, params)
 
 
 def daily_lane_prices(staged: StagedInputs, params: Params, hot_group_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
