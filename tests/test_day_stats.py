@@ -5,16 +5,18 @@ from __future__ import annotations
 import pyarrow as pa
 import pytest
 
-from boxrate.operators import day_stats, pricing
-from boxrate.params import Params
+from boxrate.operators import day_stats
 from boxrate.plans import batch
 
-JOBS = {"prices": lambda s: pricing.daily_lane_prices(s, Params())}
+JOBS = {
+    "prices": "daily_lane_prices",
+    "roll-up": "region_rollup_prices",
+}
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_contract_days_are_never_written_out_as_rows(spark, sf_small, name):
-    plan = JOBS[name](batch.staged_inputs(spark, sf_small))._jdf.queryExecution().executedPlan().toString()
+    plan = getattr(batch, JOBS[name])(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "explode(sequence(day_lo" not in plan
 
 
