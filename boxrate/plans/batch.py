@@ -276,9 +276,11 @@ def region_pair_daily_prices(spark: SparkSession, folder: str, params: Params =
 
 def port_outbound_prices(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
     staged = staged_inputs(spark, folder)
-    totals, hot_rows = pricing.totals_for_medians(staged, params, place=["origin_port_id", "equipment_id"],
-                                                  locate=lambda rows: analytics.with_origin_port(rows, staged.ports))
-    return analytics.port_outbound_prices(totals, staged.ports, hot_rows)
+    stats = pricing.place_days(
+        staged, params, {"median_usd": 0.5}, {"destination": "destinations"}, ["origin_port_id", "equipment_id"], values_only=True,
+        locate=lambda rows: analytics.with_origin_port(rows, staged.ports).withColumn("destination", lane_destination("lane_id")))
+    return stats.select("estimation_date", "origin_port_id", "equipment_id", F.col("mean").alias("mean_usd"), "median_usd",
+                        "destinations", "contracts")
 
 
 def top_lanes_by_contract_days(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:

@@ -11,6 +11,7 @@ from boxrate.plans import batch
 JOBS = {
     "prices": "daily_lane_prices",
     "roll-up": "region_rollup_prices",
+    "ports": "port_outbound_prices",
 }
 
 
