@@ -228,11 +228,13 @@ def _totals(spark: SparkSession, folder: str, params: Params) -> DataFrame:
 
 
 def lane_price_percentiles(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
-    return analytics.lane_price_percentiles(*pricing.totals_for_medians(staged_inputs(spark, folder), params))
+    stats = pricing.place_days(staged_inputs(spark, folder), params, analytics.SPREAD, {}, values_only=True)
+    return stats.select(*pricing.LANE_DAY_KEY, "contracts", *analytics.SPREAD)
 
 
 def hot_lane_exact_medians(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
-    return analytics.lane_day_medians(*pricing.totals_for_medians(staged_inputs(spark, folder), params))
+    stats = pricing.place_days(staged_inputs(spark, folder), params, {"median_charge_usd": 0.5}, {}, values_only=True)
+    return stats.select(*pricing.LANE_DAY_KEY, "contracts", "median_charge_usd")
 
 
 def company_market_benchmark(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:

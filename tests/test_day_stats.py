@@ -12,6 +12,7 @@ JOBS = {
     "prices": "daily_lane_prices",
     "roll-up": "region_rollup_prices",
     "ports": "port_outbound_prices",
+    "medians": "hot_lane_exact_medians",
 }
 
 
