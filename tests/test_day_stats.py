@@ -13,6 +13,7 @@ JOBS = {
     "roll-up": "region_rollup_prices",
     "ports": "port_outbound_prices",
     "medians": "hot_lane_exact_medians",
+    "coverage": "lane_coverage",
 }
 
 
