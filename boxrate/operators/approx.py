@@ -1,7 +1,8 @@
 """Approximate aggregates and sampling for quick, bounded-memory answers.
 
 * quantiles use Spark's ``percentile_approx`` (a mergeable quantile summary;
-  with accuracy ``A`` the rank error is at most n / A);
+  with accuracy ``A`` the rank error is at most n / A), or the value at the rank where
+  a task holds the whole group anyway;
 * distinct counts use HyperLogLog sketches (``hll_sketch_agg``), which hold a
   few kilobytes per group however many rows it has and count exactly while a
   group has few distinct values;
@@ -12,12 +13,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxrate.operators.analytics import REGION_PAIR_KEY, with_port_regions
-from boxrate.operators.pricing import LANE_DAY_KEY, contract_values
+from boxrate.operators.inputs import StagedInputs
+from boxrate.operators.pricing import LANE_DAY_KEY, contract_day_stats, contract_days, contract_values, contracts_for_medians
 from boxrate.operators.quantiles import with_period
+from boxrate.params import Params
 
 # Relative rank error 1/10000, well inside the 1 % the results promise.
 QUANTILE_ACCURACY = 10_000
@@ -32,6 +37,24 @@ def approx_lane_medians(totals: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("contracts")).drop("period")
 
 
+def place_day_quantiles(staged: StagedInputs, params: Params, quantiles: dict[str, float], place: list[str],
+                        locate: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Quantiles that are values of their group, by day and ``place``, with the exact value count.
+
+    They are taken from sorted arrays. If a group is too large for one task, all come from
+    sketches instead, within the same rank error.
+    """
+    contracts, hot_rows = contracts_for_medians(staged, params, place=place, locate=locate)
+    if hot_rows is None:
+        stats = contract_day_stats(contracts, staged, params, place, quantiles, {}, values_only=True, interpolate=False)
+    else:
+        values = contract_values(contract_days(contracts, staged, params, place))
+        stats = values.groupBy(*with_period(values, ["estimation_date", *place])).agg(
+            *[F.percentile_approx("total_charge_usd", q, QUANTILE_ACCURACY).alias(name) for name, q in quantiles.items()],
+            F.count(F.lit(1)).alias("contracts"))
+    return stats.select("estimation_date", *place, *quantiles, "contracts")
+
+
 def _hll_count(c: str) -> F.Column:
     return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), HLL_LG_K))).cast("long")
 

@@ -370,7 +370,7 @@ def cheapest_route_prices(spark: SparkSession, folder: str, params: Params = Par
 # --- approximate answers and samples ---------------------------------------
 
 def approx_lane_medians(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
-    return approx.approx_lane_medians(_totals(spark, folder, params))
+    return approx.place_day_quantiles(staged_inputs(spark, folder), params, {"approx_median": 0.5}, pricing.LANE)
 
 
 def approx_lane_contributors(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:

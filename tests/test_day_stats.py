@@ -14,6 +14,7 @@ JOBS = {
     "ports": "port_outbound_prices",
     "medians": "hot_lane_exact_medians",
     "coverage": "lane_coverage",
+    "approximate medians": "approx_lane_medians",
 }
 
 
