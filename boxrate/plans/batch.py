@@ -379,8 +379,8 @@ def approx_lane_contributors(spark: SparkSession, folder: str, params: Params =
 
 def approx_region_pair_quantiles(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
     staged = staged_inputs(spark, folder)
-    contracts = analytics.with_port_regions(pricing.contract_periods(staged, params), staged.ports)
-    return approx.approx_region_pair_quantiles(pricing.contract_days(contracts, staged, params, analytics.REGION_PAIR), staged.ports)
+    return approx.place_day_quantiles(staged, params, {"approx_p50": 0.5, "approx_p90": 0.9}, analytics.REGION_PAIR,
+                                      lambda rows: analytics.with_port_regions(rows, staged.ports))
 
 
 def stratified_contract_sample(spark: SparkSession, folder: str, per_stratum: int = 20, seed: int = 42) -> DataFrame:

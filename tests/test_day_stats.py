@@ -15,6 +15,7 @@ JOBS = {
     "medians": "hot_lane_exact_medians",
     "coverage": "lane_coverage",
     "approximate medians": "approx_lane_medians",
+    "approximate quantiles": "approx_region_pair_quantiles",
 }
 
 
