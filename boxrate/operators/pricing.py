@@ -8,9 +8,10 @@ The plan follows the shape that keeps the expensive work small:
    are both hash-partitioned by contract id, so this join needs no further shuffle;
 3. contracts are dealt by lane, container type and month *before* days are expanded,
    so shuffles move contracts, not contract-days, and a busy lane is spread by month;
-4. days are exploded and converted with the day's rates from a broadcast side;
-5. one aggregation per (day, lane, container type) yields mean, exact median
-   and both contributor counts where the rows already are, and the port details are
+4. a task turns whole groups of contracts into arrays of contract-days (``day_stats``); only
+   jobs that need each contract-day, and groups too large for a task, write them out as rows;
+5. the arrays yield mean, exact median and both contributor counts per (day, lane,
+   container type), and the port details are
    joined last from a side bounded by construction (one row per encodable port id).
 
 Converting ``sum(values) * (1 / rate)`` instead of ``sum(value / rate)`` differs only

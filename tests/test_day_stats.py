@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -31,3 +32,9 @@ def test_groups_are_never_cut(monkeypatch):
     batches = pa.table({"lane": lanes, "n": range(10)}).to_batches(max_chunksize=2)
     parts = [t["lane"].to_pylist() for t in day_stats._whole_groups(batches, ["lane"])]
     assert parts == [lanes[:7], lanes[7:]]
+
+
+def test_value_at_a_rank_agrees_with_sketches_about_nan():
+    nan, begin, n = float("nan"), np.array([0, 2, 4]), np.array([2, 2, 3])
+    values = np.array([1.0, nan, 1.0, 2.0, 1.0, 2.0, nan])
+    assert np.array_equal(day_stats._quantile(values, begin, n, 0.5, interpolate=False), [nan, 1.0, 2.0], equal_nan=True)
