@@ -243,6 +243,11 @@ def company_market_benchmark(totals: DataFrame, stage_ports: DataFrame, params:
     means = paid.groupBy("company_id", "lane_id", "equipment_id").agg(
         F.count(F.lit(1)).alias("contract_days"), F.avg("total_charge_usd").alias("company_mean_usd"),
         F.avg("market").alias("market_mean_usd"))
+    return with_price_ratio(means, stage_ports)
+
+
+def with_price_ratio(means: DataFrame, stage_ports: DataFrame) -> DataFrame:
+    """Add ``price_ratio`` to the ``means`` of lanes whose ports are staged."""
     known = attach_ports(means, stage_ports).select(*means.columns)
     return known.withColumn("price_ratio", F.try_divide("company_mean_usd", "market_mean_usd"))
 

@@ -141,12 +141,13 @@ def _priced_range(staged: StagedInputs, params: Params) -> DataFrame:
     return clip_to_range(staged.datapoints.withColumns(envelope), params.start_date, params.end_date, "_first", "_last")
 
 
-def contract_periods(staged: StagedInputs, params: Params, period: str | None = "month") -> DataFrame:
+def contract_periods(staged: StagedInputs, params: Params, period: str | None = "month", margin: int = 0) -> DataFrame:
     """Staged contract rows with all that prices their days, one row per ``period`` (month or week) they touch.
 
     ``spans`` lists the validity of every staged row of a contract that has several,
     as each adds to the contract's total; ``lines`` are its charge sums. Without a period a contract
-    has one row and no ``period`` column.
+    has one row and no ``period`` column. With a ``margin``, the days of a row reach that far into
+    the periods around, so that days can be compared with their neighbours.
     """
     lines = charge_sums(staged.charges).groupBy("datapoint_id").agg(
         F.collect_list(F.struct("currency", "value_sum")).alias("lines"))
@@ -160,7 +161,7 @@ def contract_periods(staged: StagedInputs, params: Params, period: str | None =
     start, step = (week_start, "7 days") if period == "week" else (month_start, "1 month")
     rows = rows.withColumn("period", F.explode(F.sequence(start("day_lo"), start("day_hi"), F.expr(f"interval {step}"))))
     end = F.date_add("period", 6) if period == "week" else F.last_day("period")
-    return rows.withColumns({"day_lo": F.greatest("day_lo", "period"), "day_hi": F.least("day_hi", end)})
+    return rows.withColumns({"day_lo": F.greatest("day_lo", F.date_sub("period", margin)), "day_hi": F.least("day_hi", F.date_add(end, margin))})
 
 
 def contract_days(contracts: DataFrame, staged: StagedInputs, params: Params, place: list[str] = LANE,
@@ -297,21 +298,15 @@ def has_hot_group(staged: StagedInputs, hot_group_rows: int, days: int = 1, pool
     return not rows.where(F.col("rows") * days > F.lit(hot_group_rows)).isEmpty()
 
 
-def contracts_for_medians(staged: StagedInputs, params: Params, days: int = 1, place: list[str] = LANE,
-                          locate: Callable[[DataFrame], DataFrame] | None = None,
-                          hot_group_rows: int | None = DEFAULT_HOT_ROWS) -> tuple[DataFrame, int | None]:
-    """``contract_periods``, and the size above which the medians of their groups need slices.
+def has_large_group(staged: StagedInputs, params: Params, days: int = 1, place: list[str] = LANE,
+                    locate: Callable[[DataFrame], DataFrame] | None = None, hot_group_rows: int | None = DEFAULT_HOT_ROWS) -> bool:
+    """Whether a group of contract-days has more than ``hot_group_rows`` of them.
 
-    The size is ``None`` if no group is that large. Where one may be (see ``has_hot_group``), contract-days
-    are counted by lane and added up by group. Only if there is such a group the contracts are stored, before their
-    days are expanded, as its medians read the totals repeatedly. Groups that pool lanes have another
-    ``place``, whose columns ``locate`` adds to the contracts.
+    Only where one may be that large (see ``has_hot_group``), contract-days are counted by lane and added up by group.
     """
-    contracts, pooled = contract_periods(staged, params, "week" if days == 7 else "month"), locate is not None
-    if locate:
-        contracts = locate(contracts)
+    pooled = locate is not None
     if hot_group_rows is None or not has_hot_group(staged, hot_group_rows, days, pooled):
-        return contracts, None
+        return False
     rows = _priced_range(staged, params)
     if not pooled:
         # Few lanes: each has at least hot_group_rows / days feed rows.
@@ -321,7 +316,22 @@ def contracts_for_medians(staged: StagedInputs, params: Params, days: int = 1, p
                  .groupBy(*LANE_DAY_KEY).agg(F.sum("copies").alias("n")))
     start = {1: F.col, 7: week_start}.get(days, month_start)
     sizes = (locate(lane_days) if locate else lane_days).groupBy(*place, start("estimation_date")).agg(F.sum("n").alias("n"))
-    if sizes.where(F.col("n") > F.lit(hot_group_rows)).isEmpty():
+    return not sizes.where(F.col("n") > F.lit(hot_group_rows)).isEmpty()
+
+
+def contracts_for_medians(staged: StagedInputs, params: Params, days: int = 1, place: list[str] = LANE,
+                          locate: Callable[[DataFrame], DataFrame] | None = None,
+                          hot_group_rows: int | None = DEFAULT_HOT_ROWS) -> tuple[DataFrame, int | None]:
+    """``contract_periods``, and the size above which the medians of their groups need slices.
+
+    The size is ``None`` if no group is that large. Only if there is such a group the contracts are stored, before their
+    days are expanded, as its medians read the totals repeatedly. Groups that pool lanes have another
+    ``place``, whose columns ``locate`` adds to the contracts.
+    """
+    contracts = contract_periods(staged, params, "week" if days == 7 else "month")
+    if locate:
+        contracts = locate(contracts)
+    if not has_large_group(staged, params, days, place, locate, hot_group_rows):
         return contracts, None
     return cut_lineage(contracts), hot_group_rows
 
@@ -337,11 +347,15 @@ def totals_for_medians(staged: StagedInputs, params: Params, days: int = 1, plac
 COVERAGE = {"company_id": "company_coverage", "supplier_id": "supplier_coverage"}
 
 
+def rates_and_tasks(staged: StagedInputs, params: Params) -> tuple[DayRates, int]:
+    """The staged rates for arrays of contract-days, and how many tasks make such arrays."""
+    return DayRates.collect(_worth(_rates_by_day(staged, params))), _task_count(staged)
+
+
 def contract_day_stats(contracts: DataFrame, staged: StagedInputs, params: Params, place: list[str], quantiles: dict[str, float],
                        distinct: dict[str, str], values_only: bool = False, interpolate: bool = True) -> DataFrame:
     """``day_stats`` of ``contract_periods`` at the staged rates."""
-    rates = DayRates.collect(_worth(_rates_by_day(staged, params)))
-    return day_stats(contracts, rates, _task_count(staged), place, quantiles, distinct, values_only, interpolate)
+    return day_stats(contracts, *rates_and_tasks(staged, params), place, quantiles, distinct, values_only, interpolate)
 
 
 def place_days(staged: StagedInputs, params: Params, quantiles: dict[str, float], distinct: dict[str, str],

@@ -18,6 +18,7 @@ from boxrate.functions.lanes import lane_destination
 from boxrate.operators import (
     analytics,
     approx,
+    benchmark,
     checks,
     coverage,
     diagnostics,
@@ -239,7 +240,9 @@ def hot_lane_exact_medians(spark: SparkSession, folder: str, params: Params = Pa
 
 def company_market_benchmark(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
     staged = staged_inputs(spark, folder)
-    return analytics.company_market_benchmark(pricing.lane_contract_days(staged, params), staged.ports, params)
+    if pricing.has_large_group(staged, params):
+        return analytics.company_market_benchmark(pricing.lane_contract_days(staged, params), staged.ports, params)
+    return benchmark.company_market_benchmark(pricing.contract_periods(staged, params), staged, params)
 
 
 def weekly_lane_prices(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
