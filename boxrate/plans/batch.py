@@ -27,6 +27,7 @@ from boxrate.operators import (
     lookups,
     moves,
     networks,
+    outliers,
     pricing,
     rate_gaps,
     regions,
@@ -270,8 +271,11 @@ def lane_price_index(spark: SparkSession, folder: str, params: Params = Params()
 
 
 def price_outlier_contracts(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
-    totals, hot_rows = pricing.totals_for_medians(staged_inputs(spark, folder), params)
-    return analytics.price_outlier_contracts(totals, hot_rows=hot_rows)
+    staged = staged_inputs(spark, folder)
+    contracts, hot_rows = pricing.contracts_for_medians(staged, params)
+    if hot_rows is not None:
+        return analytics.price_outlier_contracts(pricing.contract_days(contracts, staged, params), hot_rows=hot_rows)
+    return outliers.price_outlier_contracts(contracts, staged, params)
 
 
 def region_pair_daily_prices(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:

@@ -40,6 +40,7 @@ def raw(spark):
 
 JOBS = {
     "company_market_benchmark": lambda s, t: analytics.company_market_benchmark(t, s.ports, EASY),
+    "price_outlier_contracts": lambda s, t: analytics.price_outlier_contracts(t),
 }
 
 
