@@ -341,8 +341,11 @@ def covered_lane_periods(spark: SparkSession, folder: str, params: Params = Para
 
 
 def explain_lane_price_moves(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
-    # Days are compared with their neighbours, so a lane stays whole.
-    return moves.explain_lane_price_moves(pricing.lane_contract_days(staged_inputs(spark, folder), params, period=None))
+    staged = staged_inputs(spark, folder)
+    if pricing.has_large_group(staged, params):
+        # Days are compared with their neighbours, so a lane stays whole.
+        return moves.explain_lane_price_moves(pricing.lane_contract_days(staged, params, period=None))
+    return moves.explain_contract_moves(pricing.contract_periods(staged, params, margin=1), staged, params)
 
 
 def missing_rate_price_bias(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from boxrate.operators import analytics, pricing
+from boxrate.operators import analytics, moves, pricing
 from boxrate.operators.inputs import StagedInputs
 from boxrate.params import Params
 from boxrate.plans import batch
@@ -41,6 +41,7 @@ def raw(spark):
 JOBS = {
     "company_market_benchmark": lambda s, t: analytics.company_market_benchmark(t, s.ports, EASY),
     "price_outlier_contracts": lambda s, t: analytics.price_outlier_contracts(t),
+    "explain_lane_price_moves": lambda s, t: moves.explain_lane_price_moves(t),
 }
 
 
