@@ -28,6 +28,7 @@ from boxrate.operators import (
     moves,
     networks,
     outliers,
+    periods,
     pricing,
     rate_gaps,
     regions,
@@ -247,11 +248,20 @@ def company_market_benchmark(spark: SparkSession, folder: str, params: Params =
 
 
 def weekly_lane_prices(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
-    return analytics.weekly_lane_prices(*pricing.totals_for_medians(staged_inputs(spark, folder), params, days=7))
+    staged = staged_inputs(spark, folder)
+    contracts, hot_rows = pricing.contracts_for_medians(staged, params, days=7, hot_group_rows=periods.VALUES_AT_ONCE)
+    if hot_rows is not None:
+        return analytics.weekly_lane_prices(pricing.contract_days(contracts, staged, params), hot_rows)
+    counts = {"datapoint_id": "contracts", "company_id": "companies", "supplier_id": "suppliers"}
+    return periods.period_prices(contracts, staged, params, counts).withColumnRenamed("period", "week_start")
 
 
 def monthly_lane_prices(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
-    return analytics.monthly_lane_prices(*pricing.totals_for_medians(staged_inputs(spark, folder), params, days=31))
+    staged = staged_inputs(spark, folder)
+    contracts, hot_rows = pricing.contracts_for_medians(staged, params, days=31, hot_group_rows=periods.VALUES_AT_ONCE)
+    if hot_rows is not None:
+        return analytics.monthly_lane_prices(pricing.contract_days(contracts, staged, params), hot_rows)
+    return periods.period_prices(contracts, staged, params, {"datapoint_id": "contracts"}).withColumnRenamed("period", "month")
 
 
 def lane_price_changes(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:

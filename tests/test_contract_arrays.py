@@ -41,6 +41,8 @@ def raw(spark):
 JOBS = {
     "company_market_benchmark": lambda s, t: analytics.company_market_benchmark(t, s.ports, EASY),
     "price_outlier_contracts": lambda s, t: analytics.price_outlier_contracts(t),
+    "weekly_lane_prices": lambda s, t: analytics.weekly_lane_prices(t),
+    "monthly_lane_prices": lambda s, t: analytics.monthly_lane_prices(t),
     "explain_lane_price_moves": lambda s, t: moves.explain_lane_price_moves(t),
 }
 
