@@ -13,7 +13,7 @@ import datetime as dt
 import functools
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxrate.functions.dates import clip_to_range, days_between
@@ -21,6 +21,7 @@ from boxrate.operators import audit as audit_ops
 from boxrate.operators import pricing, staging
 from boxrate.operators.inputs import StagedInputs
 from boxrate.operators.iterate import cut_lineage
+from boxrate.operators.joins import broadcast_if_small
 from boxrate.params import Params
 from boxrate.sources import feeds
 from boxrate.sources.snapshots import SnapshotTable
@@ -173,17 +174,22 @@ def affected_lane_days(staged: StagedInputs, changed: DataFrame, params: Params)
     """
     contracts = staged.datapoints.join(changed, "datapoint_id", "left_semi")
     clipped = clip_to_range(contracts, params.start_date, params.end_date, "valid_from_date", "valid_to_date")
-    lanes = clipped.select("day_lo", "day_hi", F.explode("versions").alias("v")).select(
-        "day_lo", "day_hi", "v.lane_id", "v.equipment_id").distinct()
+    # Of the rows that begin on the same day, the longest covers the others.
+    lanes = clipped.select("day_lo", "day_hi", F.explode("versions").alias("v")).groupBy(
+        "day_lo", "v.lane_id", "v.equipment_id").agg(F.max("day_hi").alias("day_hi"))
     return lanes.select(F.explode(days_between("day_lo", "day_hi")).alias("estimation_date"), "lane_id",
                         "equipment_id").distinct()
 
 
 def contracts_on_lanes(staged: StagedInputs, keys: DataFrame) -> StagedInputs:
-    """The inputs with only the contracts that have a row on a lane of ``keys``, each with all its rows."""
-    lanes = keys.select("lane_id", "equipment_id").distinct()
-    ids = staged.datapoints.join(lanes, ["lane_id", "equipment_id"], "left_semi").select("datapoint_id").distinct()
-    return dataclasses.replace(staged, datapoints=staged.datapoints.join(ids, "datapoint_id", "left_semi"))
+    """The inputs with only the contracts that have a row on a lane of ``keys``, each with all its rows.
+
+    Staged contracts are read once, and stay partitioned by id if the lanes are few enough to broadcast.
+    """
+    lanes = broadcast_if_small(keys.select("lane_id", "equipment_id").distinct().withColumn("_on_lane", F.lit(True)))
+    marked = staged.datapoints.join(lanes, ["lane_id", "equipment_id"], "left")
+    kept = marked.withColumn("_on_lane", F.max("_on_lane").over(Window.partitionBy("datapoint_id"))).where("_on_lane").drop("_on_lane")
+    return dataclasses.replace(staged, datapoints=kept)
 
 
 def merge_into(table: SnapshotTable, fresh: DataFrame, keys: DataFrame) -> DataFrame:

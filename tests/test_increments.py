@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from boxrate.operators import diagnostics, networks, pricing
 from boxrate.operators.inputs import StagedInputs
 from boxrate.params import Params
-from boxrate.plans import pipeline
+from boxrate.plans import batch, pipeline
 from boxrate.sources import feeds
 from boxrate.sources.tables import FeedTables
 from boxrate.sources.warehouse import Warehouse
@@ -97,3 +97,11 @@ def test_file_gaps(spark):
     log = [(1, "charges", n) for n in (3, 4, 8, 8)] + [(1, "datapoints", 1), (1, "datapoints", 2), (2, "charges", 2), (None, "charges", 9), (2, None, 9), (2, "charges", None)]
     found = diagnostics.feed_file_gaps(spark.createDataFrame(log, "sender_id long, feed string, file_no int")).collect()
     assert sorted(map(tuple, found)) == [(1, "charges", 1, 2), (1, "charges", 5, 7), (2, "charges", 1, 1)]
+
+
+def test_contracts_of_touched_lanes_are_staged_once(spark, sf_small):
+    staged = batch.staged_inputs(spark, sf_small)
+    keys = spark.createDataFrame([("082102349", 2)], "lane_id string, equipment_id int")
+    scans = [df._jdf.queryExecution().executedPlan().toString().count("FileScan")
+             for df in (staged.datapoints, pipeline.contracts_on_lanes(staged, keys).datapoints)]
+    assert scans[0] == scans[1]
